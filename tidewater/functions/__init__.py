@@ -13,3 +13,4 @@ from tidewater.functions.text import (
     EMAIL_PATTERN, email_domain, mask_keep_last, numeric_text,
 )
 from tidewater.functions.money import truncate_cents
+from tidewater.functions.parse import utc_timestamp_text

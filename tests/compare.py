@@ -12,7 +12,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -51,8 +51,26 @@ def rows_of_duck(con, sql):
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return f"{x:.4e}"
+    if isinstance(x, tuple):
+        return str(tuple(_sortable(y) for y in x))
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql):
@@ -63,4 +81,4 @@ def assert_same(df, con, sql):
     drows.sort(key=_key)
     assert len(srows) == len(drows), (len(srows), len(drows))
     for a, b in zip(srows, drows):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import tables
-from tidewater.functions import window_end_seconds
+from tidewater.functions import utc_date_of_ts, window_end_seconds
 from tidewater.operators import masking, mutate
+from tidewater.plans.customers import Paths
+from tidewater.session import new_work_dir
+from tidewater.streaming import incremental as inc
+from tidewater.streaming.quality import DROP, Expectation
 
 ALERT_THRESHOLD = 15
 
@@ -99,3 +103,129 @@ CONSTRAINT_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS name, count_if(NOT coalesce({sql}, false)) AS violations, "
     f"count_if(NOT coalesce({sql}, false)) = 0 AS added FROM heart_readings"
     for n, sql in READING_CONSTRAINTS_SQL.items())
+
+
+# ---------------------------------------------------------------- pipelines
+
+HEARTRATE_RULES = [Expectation("positive_heartrate", "heartrate > 0", DROP)]
+
+# Default principal and membership for the restricted views: the principal is
+# a member of the analysts group.
+DEFAULT_PRINCIPAL = "analyst@tidewater.test"
+DEFAULT_MEMBERSHIP = [(DEFAULT_PRINCIPAL, "analysts")]
+RESTRICTED_GROUP = "analysts"
+LOW_DEVICE_LIMIT = 30
+
+
+def run_readings_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
+                          max_files_per_trigger: int | None = None,
+                          watermark: str | None = None) -> None:
+    """Join the readings stream to the patients stream, drop non-positive rates, type columns.
+
+    A stream-to-stream inner join: every pair is emitted once, whichever side
+    arrives first, so the result equals the batch join.  Without a watermark
+    the join keeps both sides in state; pass ``watermark`` (for example
+    '2 days') to bound the readings state when late data has a known limit.
+    """
+    readings = tables.read_stream(spark, data_dir, "heart_readings", max_files_per_trigger)
+    if watermark:
+        readings = (readings.withColumn("__event_time", F.timestamp_seconds(F.col("time")))
+                    .withWatermark("__event_time", watermark).drop("__event_time"))
+    people = tables.read_stream(spark, data_dir, "patients", max_files_per_trigger)
+    joined = readings.join(people, "mrn")
+
+    def typed(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return batch.select(F.col("device_id").cast("int").alias("device_id"), "mrn", "heartrate",
+                            F.timestamp_seconds(F.floor("time")).alias("time"), "name")
+
+    inc.run_stage(joined, paths.table("recordings_enriched"),
+                  paths.checkpoint("recordings_enriched"), rules=HEARTRATE_RULES,
+                  metrics=paths.metrics("recordings_enriched"), transform=typed)
+
+
+def recordings_enriched(spark: SparkSession, data_dir: str,
+                        work_dir: str | None = None) -> DataFrame:
+    """Device readings joined to patient names, typed, non-positive rates dropped."""
+    paths = Paths(work_dir or new_work_dir(spark, "recordings"))
+    run_readings_pipeline(spark, data_dir, paths)
+    return inc.read_table(spark, paths.table("recordings_enriched"))
+
+
+RECORDINGS_ENRICHED_SQL = """
+SELECT CAST(r.device_id AS INTEGER) AS device_id, r.mrn, r.heartrate,
+       to_timestamp(floor(r.time)) AS time, p.name
+FROM heart_readings r JOIN patients p ON r.mrn = p.mrn WHERE r.heartrate > 0
+"""
+
+
+def run_daily_average(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Running daily mean per patient over the enriched readings, revised by late rows."""
+    schema = spark.read.parquet(paths.table("recordings_enriched")).drop(inc.BATCH_COL).schema
+    enriched = inc.stream_table(spark, paths.table("recordings_enriched"), schema)
+    daily = (enriched.groupBy("mrn", "name", utc_date_of_ts("time").alias("date"))
+             .agg(F.avg("heartrate").alias("avg_heartrate")))
+    inc.run_aggregate_stage(daily, paths.table("daily_patient_avg"),
+                            paths.checkpoint("daily_patient_avg"))
+    return (inc.latest_groups(spark, paths.table("daily_patient_avg"), ["mrn", "name", "date"])
+            .select("mrn", "name", "avg_heartrate", "date"))
+
+
+def daily_patient_avg(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Daily mean heart rate per patient, kept current as late readings arrive."""
+    paths = Paths(work_dir or new_work_dir(spark, "daily-avg"))
+    run_readings_pipeline(spark, data_dir, paths)
+    return run_daily_average(spark, paths)
+
+
+DAILY_PATIENT_AVG_SQL = f"""
+SELECT mrn, name, avg(heartrate) AS avg_heartrate, CAST(time AS DATE) AS date
+FROM ({RECORDINGS_ENRICHED_SQL}) GROUP BY mrn, name, CAST(time AS DATE)
+"""
+
+
+def _member(spark: SparkSession, principal: str, membership) -> bool:
+    table = membership if membership is not None else masking.membership_table(
+        spark, DEFAULT_MEMBERSHIP)
+    return masking.is_member(table, principal, RESTRICTED_GROUP)
+
+
+def redacted_daily_avg(spark: SparkSession, data_dir: str, principal: str = DEFAULT_PRINCIPAL,
+                       membership: DataFrame | None = None) -> DataFrame:
+    """Daily patient means with patient identity redacted for members of the analysts group.
+
+    Groups are formed on the real identity first; only the output is redacted.
+    """
+    member = _member(spark, principal, membership)
+    return masking.redact(daily_patient_avg(spark, data_dir), ["mrn", "name"], member)
+
+
+REDACTED_DAILY_AVG_SQL = f"""
+SELECT 'REDACTED' AS mrn, 'REDACTED' AS name, avg_heartrate, date FROM ({DAILY_PATIENT_AVG_SQL})
+"""
+
+
+def readings_for_group(spark: SparkSession, data_dir: str, principal: str = DEFAULT_PRINCIPAL,
+                       membership: DataFrame | None = None) -> DataFrame:
+    """Enriched readings; members of the analysts group see only low-numbered devices."""
+    member = _member(spark, principal, membership)
+    return masking.filter_rows(recordings_enriched(spark, data_dir), member,
+                               F.col("device_id") < LOW_DEVICE_LIMIT)
+
+
+READINGS_FOR_GROUP_SQL = f"SELECT * FROM ({RECORDINGS_ENRICHED_SQL}) WHERE device_id < 30"
+
+
+def masked_readings(spark: SparkSession, data_dir: str, principal: str = DEFAULT_PRINCIPAL,
+                    membership: DataFrame | None = None) -> DataFrame:
+    """The group-filtered readings with patient ids shown only by their last two digits."""
+    member = _member(spark, principal, membership)
+    rows = masking.filter_rows(recordings_enriched(spark, data_dir), member,
+                               F.col("device_id") < LOW_DEVICE_LIMIT)
+    return masking.mask_column(rows, "mrn", member, keep=2)
+
+
+MASKED_READINGS_SQL = f"""
+SELECT device_id, repeat('*', greatest(length(CAST(mrn AS VARCHAR)) - 2, 0))
+         || right(CAST(mrn AS VARCHAR), 2) AS mrn, heartrate, time, name
+FROM ({READINGS_FOR_GROUP_SQL})
+"""

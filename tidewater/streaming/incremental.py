@@ -104,3 +104,31 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
             .groupBy("rule", "action")
             .agg(F.sum("passed_records").alias("passed_records"),
                  F.sum("failed_records").alias("failed_records")))
+
+
+def run_aggregate_stage(aggregated: DataFrame, sink: str, checkpoint: str,
+                        trigger: dict | None = None, wait: bool = True):
+    """Run a streaming aggregate in update mode, storing each batch's revised groups.
+
+    Spark's state store keeps the running aggregate per group; every batch
+    writes only the groups it changed, into its own partition (a replay
+    overwrites it).  ``latest_groups`` reads the current value of each group.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, sink, batch_id)
+
+    query = (aggregated.writeStream.outputMode("update").foreachBatch(process)
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    if wait:
+        query.awaitTermination()
+    return query
+
+
+def latest_groups(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """Current value of each group of an update-mode aggregate: its row from the latest batch."""
+    from tidewater.operators.cleaning import dedup_latest
+
+    rows = spark.read.parquet(sink)
+    cols = [c for c in rows.columns if c != BATCH_COL]
+    return dedup_latest(rows, keys, [BATCH_COL]).select(*cols)

@@ -26,11 +26,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def _hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[tuple[str, int]]:
     """(uri, size) of the visible data files below ``path``.
 
-    Names starting with '.' or '_' (checksums, markers, logs) are skipped, as
-    Spark's own readers skip them.
+    Names starting with '.', or with '_' unless they are partition folders
+    ('_name=value'), are skipped (checksums, markers, logs), as Spark's own
+    readers skip them.
     """
     fs, hpath = _path(spark, path)
     if not fs.exists(hpath):
@@ -41,7 +46,7 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[t
         st = it.next()
         p = st.getPath()
         rel = str(p.toUri().getPath())[len(str(hpath.toUri().getPath())):]
-        if any(part.startswith((".", "_")) for part in rel.split("/") if part):
+        if any(_hidden(part) for part in rel.split("/") if part):
             continue
         out.append((str(p.toString()), int(st.getLen())))
     return sorted(out)
@@ -57,3 +62,24 @@ def delete(spark: SparkSession, path: str) -> None:
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, hsrc = _path(spark, src)
     return bool(fs.rename(hsrc, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (pointers and markers), replacing it."""
+    fs, hpath = _path(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small text file written by ``write_text``; None when absent."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

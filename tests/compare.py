@@ -53,7 +53,7 @@ def rows_of_duck(con, sql):
 
 def _sortable(x):
     if isinstance(x, float):
-        return f"{x:.4e}"
+        return f"{x:.6e}"
     if isinstance(x, tuple):
         return str(tuple(_sortable(y) for y in x))
     return str(x)

@@ -58,7 +58,7 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
               rules: Sequence[Expectation] = (), metrics: str | None = None,
               transform: Callable[[DataFrame, int], DataFrame] | None = None,
               trigger: dict | None = None, query_name: str | None = None,
-              wait: bool = True):
+              wait: bool = True, on_written: Callable[[int], None] | None = None):
     """Run one incremental stage from ``stream`` into the Parquet table at ``sink``.
 
     Per micro-batch: count every rule on the batch (one aggregate, stored
@@ -66,7 +66,9 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
     'fail' rule is broken, drop rows failing 'drop' rules, apply
     ``transform``, and write the batch into its own partition.  The batch is
     cached only while it is used twice.  ``trigger`` defaults to
-    ``availableNow``: process what is there, then stop.
+    ``availableNow``: process what is there, then stop.  ``on_written`` is
+    called with the batch id after its output is written and before Spark
+    commits the batch (for example to publish a notification).
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -86,6 +88,8 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
         write_batch(out, sink, batch_id)
         if rules:
             batch.unpersist()
+        if on_written is not None:
+            on_written(batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:

@@ -26,11 +26,20 @@ def _day_start(v: int) -> datetime.datetime:
     return FIRST_DAY + datetime.timedelta(days=v)
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read(spark, data_dir, "customer_cdc").where(F.col("operation").isNotNull())
+
+
+def _day():
+    seq = F.col("timestamp").try_cast("double")
+    return F.floor((seq - F.lit(FIRST_DAY.timestamp())) / 86400)
+
+
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows of the customer table derived from the feed, numbered by day."""
-    feed = tables.read(spark, data_dir, "customer_cdc").where(F.col("operation").isNotNull())
+    feed = _feed(spark, data_dir)
     seq = F.col("timestamp").try_cast("double")
-    day = F.floor((seq - F.lit(FIRST_DAY.timestamp())) / 86400)
+    day = _day()
     # A version is committed at the end of its day.
     committed = F.timestamp_seconds((day + 1) * 86400 + F.lit(int(FIRST_DAY.timestamp())))
     return h.changes_from_feed(feed, KEYS, day, seq, F.col("operation") == "DELETE", committed,
@@ -42,7 +51,8 @@ def build_customer_table(spark: SparkSession, data_dir: str, root: str,
     """Write versions ``start``..``upto`` (default: all days with changes) of the table."""
     table = VersionedTable(spark, root, KEYS)
     changes = feed_changes(spark, data_dir)
-    last = changes.agg(F.max(h.VERSION)).first()[0]
+    # The last day with a change, from one cheap aggregate over the feed.
+    last = _feed(spark, data_dir).agg(F.max(_day())).first()[0]
     last = -1 if last is None else int(last)
     upto = last if upto is None else min(upto, last)
     part = changes.where((F.col(h.VERSION) >= start) & (F.col(h.VERSION) <= upto))

@@ -116,7 +116,10 @@ class VersionedTable:
     # ------------------------------------------------------------ writes
 
     def _append(self, rows: DataFrame, state: dict) -> None:
-        rows.write.mode("append").partitionBy(h.VERSION).parquet(self._data(state))
+        # Rebalance on the version: adaptive execution sizes the files of each
+        # version and splits a version holding a large share of the rows.
+        (rows.hint("rebalance", h.VERSION).write.mode("append").partitionBy(h.VERSION)
+         .parquet(self._data(state)))
 
     def commit_feed(self, changes: DataFrame, last_version: int,
                     commit_times: dict[int, datetime.datetime]) -> None:
@@ -179,7 +182,8 @@ class VersionedTable:
         new_gen = f"g{uuid.uuid4().hex[:8]}"
         old_path = self._data(state)
         kept = h.kept_after_purge(own, self.keys, retain_from)
-        kept.write.partitionBy(h.VERSION).parquet(f"{self.root}/{new_gen}")
+        (kept.hint("rebalance", h.VERSION).write.partitionBy(h.VERSION)
+         .parquet(f"{self.root}/{new_gen}"))
         state["generation"] = new_gen
         state["min_version"] = max(int(state["min_version"]), retain_from)
         self._save(state)

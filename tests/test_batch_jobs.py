@@ -48,3 +48,12 @@ def test_hierarchy_skips_cycles(spark, tmp_path):
     rows = {r.k: (r.root_key, r.depth, list(r.path)) for r in
             walk_down(spark, nodes, "k", F.col("p"), str(tmp_path)).collect()}
     assert rows == {1: (1, 0, [1]), 2: (1, 1, [1, 2]), 3: (1, 2, [1, 2, 3]), 6: (6, 0, [6])}
+
+
+def test_settings_for_input_scale():
+    from tidewater.session import settings_for_input
+    small = settings_for_input(10 * 1024 ** 2)
+    big = settings_for_input(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 ** 2)

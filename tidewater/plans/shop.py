@@ -147,12 +147,16 @@ def revenue_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select("user_id", "event_timestamp", "traffic_source",
                          _revenue().alias("revenue"))
                  .distinct())
-    return (purchases
-            .groupBy(utc_date_from_micros("event_timestamp").alias("purchase_date"),
-                     "traffic_source")
-            .agg(F.sum("revenue").alias("total_revenue"),
-                 F.count(F.lit(1)).alias("purchases"),
-                 F.count_distinct("user_id").alias("buyers"))
+    # Stacked aggregates instead of a distinct count beside sums (which Spark
+    # plans with an Expand that doubles the shuffled rows): per buyer first,
+    # then per day and source; each level combines partially in every task.
+    per_buyer = (purchases
+                 .groupBy(utc_date_from_micros("event_timestamp").alias("purchase_date"),
+                          "traffic_source", "user_id")
+                 .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("n")))
+    return (per_buyer.groupBy("purchase_date", "traffic_source")
+            .agg(F.sum("revenue").alias("total_revenue"), F.sum("n").alias("purchases"),
+                 F.count("user_id").alias("buyers"))
             .withColumn("avg_revenue", F.col("total_revenue") / F.col("purchases")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -33,6 +35,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def settings_for_input(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
+                       max_partitions: int = 50_000) -> dict[str, str]:
+    """Shuffle and scan settings sized to the input volume.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, so
+    every task's share fits in executor memory.  The initial shuffle
+    partition count covers the whole input (capped; aggregates shuffle far
+    less than they read), and adaptive execution coalesces the small
+    partitions it finds at run time.  For 100 TB of input this gives the
+    50,000-partition cap with 128 MB splits.
+    """
+    parts = max(200, min(max_partitions, math.ceil(input_bytes / partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -179,10 +179,11 @@ def overwrite_order_dates(spark: SparkSession, data_dir: str,
     batch = (spark.read.parquet(work)
              .where(F.col("order_date").isin(*[datetime.date.fromisoformat(d) for d in dates]))
              .distinct().withColumn("notifications", F.lit("N")))
-    # The batch reads the partitions it replaces, so it is cut from the
-    # table's files before the overwrite.
-    batch = batch.checkpoint()
-    store.overwrite_partitions(batch.select(*orders.columns), work, ["order_date"])
+    # The batch reads the partitions it replaces, so it is first written as a
+    # table of its own in the shared work folder, cutting it from those files.
+    staged = f"{work}_batch"
+    batch.select(*orders.columns).write.parquet(staged)
+    store.overwrite_partitions(spark.read.parquet(staged), work, ["order_date"])
     return spark.read.parquet(work)
 
 

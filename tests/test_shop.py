@@ -26,6 +26,9 @@ CASES = [
     (shop.user_history, shop.USER_HISTORY_SQL),
     (shop.clickpaths, shop.CLICKPATHS_SQL),
     (shop.normalize_user_emails, shop.NORMALIZE_USER_EMAILS_SQL),
+    (shop.clean_users, shop.CLEAN_USERS_SQL),
+    (shop.king_items, shop.KING_ITEMS_SQL),
+    (shop.pivot_item_quantities, shop.PIVOT_ITEM_QUANTITIES_SQL),
 ]
 
 

@@ -16,7 +16,8 @@ def email_domain(col) -> Column:
     """Everything after the first '@'; '' when there is none; null stays null."""
     c = _c(col)
     at = F.instr(c, "@")
-    return F.when(at > 0, F.substr(c, at + 1)).otherwise(F.lit(""))
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(at > 0, F.substr(c, at + 1)).otherwise(F.lit("")))
 
 
 def numeric_text(col) -> Column:

@@ -267,6 +267,16 @@ def king_items(spark: SparkSession, data_dir: str) -> DataFrame:
                 "king_items", lambda x: truncate_cents(x["item_revenue_in_usd"]))))
 
 
+KING_ITEMS_SQL = """
+SELECT order_id, king_items,
+       list_transform(king_items, lambda x: CAST(trunc(x.item_revenue_in_usd * 100.0) AS INTEGER))
+         AS king_cents
+FROM (SELECT order_id, list_filter(items, lambda x: suffix(x.item_id, 'K')) AS king_items
+      FROM shop_orders)
+WHERE len(king_items) > 0
+"""
+
+
 def order_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: does it hold a mattress, does it hold a pillow."""
     def has(suffix):
@@ -351,6 +361,17 @@ def pivot_item_quantities(spark: SparkSession, data_dir: str,
     return exploded.groupBy(*keys).pivot("item_id", ids).agg(F.sum("quantity"))
 
 
+PIVOT_ITEM_QUANTITIES_SQL = """
+SELECT order_id, email, transaction_timestamp, total_item_quantity, purchase_revenue_in_usd,
+       unique_items, {cols}
+FROM (SELECT o.*, unnest(CASE WHEN len(items) = 0 OR items IS NULL THEN [NULL] ELSE items END) AS i
+      FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) o)
+GROUP BY order_id, email, transaction_timestamp, total_item_quantity, purchase_revenue_in_usd,
+         unique_items
+""".format(cols=", ".join(f"sum(CASE WHEN i.item_id = '{i}' THEN i.quantity END) AS {i}"
+                          for i in CATALOGUE_ITEM_IDS))
+
+
 def pivot_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, one count column per event name found in the data (null when zero).
 
@@ -503,6 +524,19 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
         email_domain("email").alias("email_domain"))
 
 
+CLEAN_USERS_SQL = """
+SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated,
+       make_timestamp(user_first_touch_timestamp) AS first_touch,
+       strftime(make_timestamp(user_first_touch_timestamp), '%b %-d, %Y') AS first_touch_date,
+       strftime(make_timestamp(user_first_touch_timestamp), '%H:%M:%S') AS first_touch_time,
+       CASE WHEN max(email) IS NULL THEN NULL
+            WHEN instr(max(email), '@') > 0 THEN substr(max(email), instr(max(email), '@') + 1)
+            ELSE '' END AS email_domain
+FROM shop_users WHERE user_id IS NOT NULL
+GROUP BY user_id, user_first_touch_timestamp
+"""
+
+
 def normalize_user_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update rows whose email needs trimming or lower-casing; bump their update time by 1 s."""
     users = tables.read(spark, data_dir, "shop_users")

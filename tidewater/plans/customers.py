@@ -236,7 +236,7 @@ def _subscribed(spark: SparkSession, paths: Paths) -> DataFrame:
 
 STATUS_RULES = [Expectation(
     "valid_timestamp",
-    lambda: F.col("status_timestamp").try_cast("decimal(38,6)") > VALID_STATUS_AFTER, DROP)]
+    lambda: F.col("status_timestamp").try_cast("decimal(38,18)") > VALID_STATUS_AFTER, DROP)]
 
 
 def run_status_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
@@ -261,7 +261,7 @@ def status_email_updates(spark: SparkSession, data_dir: str,
     status = spark.read.parquet(paths.table("status_silver")).select(
         "order_id", "order_status", "status_timestamp")
     subs = _subscribed(spark, paths).select(F.col("order_id").alias("__oid"), "email")
-    joined = status.join(subs, F.col("order_id").try_cast("decimal(38,6)") == F.col("__oid"))
+    joined = status.join(subs, F.col("order_id").try_cast("decimal(38,18)") == F.col("__oid"))
     return joined.select("order_id", "order_status", "status_timestamp", "email")
 
 
@@ -272,7 +272,7 @@ def status_to_silver(spark: SparkSession, data_dir: str, work_dir: str | None =
     raw = tables.read_stream(spark, data_dir, "order_status", max_files_per_trigger)
     typed = raw.select(
         "order_id", "order_status",
-        F.col("status_timestamp").try_cast("decimal(38,6)").alias("__t"))
+        F.col("status_timestamp").try_cast("decimal(38,18)").alias("__t"))
     silver = typed.where(F.col("__t") > VALID_STATUS_AFTER).select(
         "order_id", "order_status", epoch_seconds_to_ts(F.col("__t"), truncate=True)
         .alias("status_time"))
@@ -281,9 +281,9 @@ def status_to_silver(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 STATUS_TO_SILVER_SQL = """
-SELECT order_id, order_status, to_timestamp(floor(TRY_CAST(status_timestamp AS DECIMAL(38,6))))
+SELECT order_id, order_status, to_timestamp(floor(TRY_CAST(status_timestamp AS DECIMAL(38,18))))
          AS status_time
-FROM order_status WHERE TRY_CAST(status_timestamp AS DECIMAL(38,6)) > 1640995200
+FROM order_status WHERE TRY_CAST(status_timestamp AS DECIMAL(38,18)) > 1640995200
 """
 
 
@@ -317,6 +317,6 @@ SELECT o.customer_id, o.order_id, c.email FROM store_orders o JOIN {_CUSTOMER_WI
 STATUS_EMAIL_UPDATES_SQL = f"""
 SELECT s.order_id, s.order_status, s.status_timestamp, x.email
 FROM order_status s JOIN ({SUBSCRIBED_ORDER_EMAILS_SQL}) x
-  ON TRY_CAST(s.order_id AS DECIMAL(38,6)) = x.order_id
-WHERE TRY_CAST(s.status_timestamp AS DECIMAL(38,6)) > 1640995200
+  ON TRY_CAST(s.order_id AS DECIMAL(38,18)) = x.order_id
+WHERE TRY_CAST(s.status_timestamp AS DECIMAL(38,18)) > 1640995200
 """

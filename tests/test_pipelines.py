@@ -73,3 +73,24 @@ def test_order_restart_adds_nothing_twice(spark, sf_small):
     c.run_order_pipeline(spark, split, paths, max_files_per_trigger=1)
     assert spark.read.parquet(paths.table("orders_silver")).count() == \
         tables.read(spark, sf_small, "store_orders").count()
+
+
+def test_folding_changes_keeps_the_answer(spark, sf_small):
+    split = _split_copy(spark, sf_small, ["customer_cdc"], 6)
+    partial = tempfile.mkdtemp(prefix="cdc-part-")
+    # Land the first three files, fold, then land the rest and fold again.
+    files = sorted(f for f in os.listdir(os.path.join(split, "customer_cdc.parquet"))
+                   if f.endswith(".parquet"))
+    os.makedirs(os.path.join(partial, "customer_cdc.parquet"))
+    paths = c.Paths(tempfile.mkdtemp(prefix="cdc-fold-"))
+    batch = c.customers_current_batch(spark, sf_small)
+    for group in (files[:3], files[3:]):
+        for f in group:
+            os.rename(os.path.join(split, "customer_cdc.parquet", f),
+                      os.path.join(partial, "customer_cdc.parquet", f))
+        c.run_customer_pipeline(spark, partial, paths, max_files_per_trigger=1)
+        c.fold_customer_changes(spark, paths)
+    current = c.current_customers(spark, paths)
+    assert current.exceptAll(batch).count() == 0 and batch.exceptAll(current).count() == 0
+    folds = os.listdir(paths.table("customers_folded"))
+    assert len([f for f in folds if f.startswith("through=")]) == 1

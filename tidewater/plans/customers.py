@@ -13,7 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater import tables
+from tidewater import fs, tables
 from tidewater.functions import (
     EMAIL_PATTERN, epoch_seconds_to_ts, utc_date_of_ts, utc_timestamp_text,
 )
@@ -127,10 +127,51 @@ def run_customer_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
                   transform=winners)
 
 
+def _fold_marker(paths: Paths) -> str:
+    return f"{paths.table('customers_folded')}/_folded_through"
+
+
+def _folded_dir(paths: Paths, batch: int) -> str:
+    return f"{paths.table('customers_folded')}/through={batch}"
+
+
+def _change_rows(spark: SparkSession, paths: Paths, upto: int | None = None) -> DataFrame:
+    """Winning changes still to consider: the last fold plus the batches written after it."""
+    changes = spark.read.parquet(paths.table("customers_changes"))
+    if upto is not None:
+        changes = changes.where(F.col(inc.BATCH_COL) <= upto)
+    through = fs.read_text(spark, _fold_marker(paths))
+    if through is None:
+        return changes.drop(inc.BATCH_COL)
+    folded = spark.read.parquet(_folded_dir(paths, int(through)))
+    newer = changes.where(F.col(inc.BATCH_COL) > int(through)).drop(inc.BATCH_COL)
+    return folded.unionByName(newer.select(*folded.columns))
+
+
+def fold_customer_changes(spark: SparkSession, paths: Paths) -> None:
+    """Fold the stored changes into one winning row per key, delete markers kept.
+
+    Afterwards the current view reads one row per customer plus the batches
+    written since, instead of every change ever stored; late changes still
+    resolve against the kept sequence numbers and delete markers.  The
+    previous fold, which this job wrote, is removed once the marker moves.
+    """
+    last = spark.read.parquet(paths.table("customers_changes")).agg(
+        F.max(inc.BATCH_COL)).first()[0]
+    previous = fs.read_text(spark, _fold_marker(paths))
+    if last is None or (previous is not None and int(previous) >= last):
+        return
+    winners = cdc.winners(_change_rows(spark, paths, upto=last), ["customer_id"])
+    winners.write.mode("overwrite").parquet(_folded_dir(paths, last))
+    fs.write_text(spark, _fold_marker(paths), str(last))
+    if previous is not None:
+        fs.delete(spark, _folded_dir(paths, int(previous)))
+
+
 def current_customers(spark: SparkSession, paths: Paths) -> DataFrame:
     """The current customer table: winners over all batches, deletes hidden."""
-    changes = spark.read.parquet(paths.table("customers_changes")).drop(inc.BATCH_COL)
-    return cdc.current(cdc.winners(changes, ["customer_id"])).select(*CUSTOMER_COLUMNS)
+    return cdc.current(cdc.winners(_change_rows(spark, paths), ["customer_id"])).select(
+        *CUSTOMER_COLUMNS)
 
 
 def customers_silver(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -65,3 +65,21 @@ def test_compaction_keeps_rows(spark, sf_small, tmp_path):
     assert len(out.inputFiles()) <= 4
     before = spark.read.parquet(src)
     assert out.exceptAll(before).count() == 0 and before.exceptAll(out).count() == 0
+
+
+def _mean_span(spark, path, col, full):
+    rows = layout.file_ranges(spark, path, col).collect()
+    return sum(r.max_value - r.min_value for r in rows) / len(rows) / (full[1] - full[0])
+
+
+def test_zorder_keeps_rows_and_narrows_both_columns(spark, sf_small, tmp_path):
+    out = ops.zorder_readings(spark, sf_small)
+    src = tables.read(spark, sf_small, "heart_readings")
+    assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
+    zpath = out.inputFiles()[0].rsplit("/", 1)[0]
+    rpath = str(tmp_path / "random")
+    src.repartition(8).write.parquet(rpath)
+    for col in ("device_id", "time"):
+        full = src.agg(F.min(col), F.max(col)).first()
+        # Files of the Z-ordered layout cover clearly narrower ranges than a random layout.
+        assert _mean_span(spark, zpath, col, full) < 0.9 * _mean_span(spark, rpath, col, full)

@@ -406,3 +406,11 @@ def managed_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((kind, count, bool(fs.list_files(spark, location))))
     spark.sql(f"DROP DATABASE {db}")
     return spark.createDataFrame(rows, "kind string, rows_before_drop bigint, files_after_drop boolean")
+
+
+def zorder_readings(spark: SparkSession, data_dir: str, num_files: int = 8) -> DataFrame:
+    """Rewrite the readings Z-ordered on device id and time, so filters on either skip files."""
+    work = new_work_dir(spark, "readings-zorder")
+    layout.zorder_by(tables.read(spark, data_dir, "heart_readings"), work,
+                     ["device_id", "time"], num_files)
+    return spark.read.parquet(work)

@@ -37,3 +37,40 @@ def file_ranges(spark: SparkSession, path: str, column: str) -> DataFrame:
             .groupBy(F.col("_metadata.file_path").alias("file_path"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min(column).alias("min_value"),
                  F.max(column).alias("max_value")))
+
+
+def _below(value):
+    return lambda cut: value > cut
+
+
+def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8,
+               relative_error: float = 0.001) -> DataFrame:
+    """Add ``_zorder``: the bits of each column's quantile bucket, interleaved.
+
+    Each numeric column is mapped to a bucket 0 .. 2**bits - 1 by its
+    approximate quantiles (one pass; the driver receives at most 2**bits
+    boundaries per column, whatever the data size), then bit i of column j
+    lands at position i * len(columns) + j.  Rows close in every column get
+    close keys, so a range split on the key keeps files compact in all of
+    them at once.
+    """
+    cols = list(columns)
+    probs = [i / (2 ** bits) for i in range(1, 2 ** bits)]
+    bounds = df.approxQuantile(cols, probs, relative_error)
+    key = F.lit(0).cast("long")
+    for j, (c, cuts) in enumerate(zip(cols, bounds)):
+        cuts = F.array(*[F.lit(float(x)) for x in sorted(set(cuts))])
+        # The bucket is the number of quantile cuts below the value.
+        bucket = F.size(F.filter(cuts, _below(F.col(c)))).cast("long")
+        for i in range(bits):
+            bit = F.shiftright(bucket, i).bitwiseAND(1)
+            key = key.bitwiseOR(F.shiftleft(bit, i * len(cols) + j))
+    return df.withColumn("_zorder", key)
+
+
+def zorder_by(df: DataFrame, target: str, columns: Sequence[str], num_files: int,
+              bits: int = 8) -> None:
+    """Write ``df`` Z-ordered on several numeric columns into about ``num_files`` files."""
+    keyed = zorder_key(df, columns, bits)
+    (keyed.repartitionByRange(num_files, "_zorder").sortWithinPartitions("_zorder")
+     .drop("_zorder").write.mode("overwrite").parquet(target))

@@ -102,7 +102,8 @@ def absent_keys(left: DataFrame, right: DataFrame, left_key: Column, right_key:
 def drop_invalid(df: DataFrame, required: Sequence[str],
                  placeholders: Sequence[str] = ("",)) -> DataFrame:
     """Rows whose required columns are all non-null and not placeholder text."""
+    present = df.na.drop(how="any", subset=list(required))
     cond = F.lit(True)
     for c in required:
-        cond = cond & F.col(c).isNotNull() & ~F.col(c).isin(*placeholders)
-    return df.where(cond)
+        cond = cond & ~F.col(c).isin(*placeholders)
+    return present.where(cond)

@@ -213,18 +213,20 @@ FROM pipeline_events WHERE event_type = 'create_update'
 
 
 def purchases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases stored with CREATE TABLE AS SELECT, exposed by a view, summed per state
-    in a common table expression."""
+    """Purchases stored with CREATE TABLE AS SELECT from a session view of the events,
+    exposed by a persistent view, summed per state in a common table expression."""
     work = new_work_dir(spark, "purchase-tables")
     db = store.temp_name("shop")
     spark.sql(f"CREATE DATABASE {db} LOCATION '{work}'")
+    events = store.temp_name("events")
+    tables.read(spark, data_dir, "shop_events").createOrReplaceTempView(events)
     spark.sql(
         f"""CREATE TABLE {db}.purchases USING parquet
             COMMENT 'Purchase events with revenue' AS
             SELECT * EXCEPT (items, ecommerce, geo), geo.state AS state,
                    ecommerce.purchase_revenue_in_usd AS revenue
-            FROM {{events}} WHERE ecommerce.purchase_revenue_in_usd IS NOT NULL""",
-        events=tables.read(spark, data_dir, "shop_events"))
+            FROM {events} WHERE ecommerce.purchase_revenue_in_usd IS NOT NULL""")
+    spark.catalog.dropTempView(events)
     spark.sql(f"CREATE OR REPLACE VIEW {db}.state_purchases AS "
               f"SELECT state, revenue FROM {db}.purchases")
     return spark.sql(f"""WITH per_state AS (

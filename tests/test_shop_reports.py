@@ -26,3 +26,15 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_sql_functions_stay_in_the_jvm(spark, sf_tiny):
     plan = r.item_sale_messages(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quantity_maps_match_brute_force(spark, odd_dir):
+    from tidewater import tables
+    got = {row.order_id: (dict(row.quantities), row.looked_up)
+           for row in r.order_quantity_maps(spark, odd_dir).collect()}
+    for row in tables.read(spark, odd_dir, "shop_orders").collect():
+        want = {}
+        for item in row["items"] or []:
+            if item["item_id"] is not None:
+                want[item["item_id"]] = want.get(item["item_id"], 0) + (item["quantity"] or 0)
+        assert got[row.order_id] == (want, want.get("M_PREM_K"))

@@ -242,3 +242,23 @@ WITH per_state AS (SELECT geo.state AS state, count(*) AS purchases,
                    GROUP BY 1)
 SELECT * FROM per_state
 """
+
+
+def order_quantity_maps(spark: SparkSession, data_dir: str, item_id: str = "M_PREM_K") -> DataFrame:
+    """Per order: a map from item id to total quantity, and one item's quantity looked up in it.
+
+    The map is built inside each row from the order's own items (distinct
+    ids, each with the sum of its non-null quantities), so no shuffle is
+    needed; elements without an id are left out.  The lookup is null when
+    the order does not hold the item.
+    """
+    ids = F.array_distinct(F.filter(F.col("items.item_id"), lambda x: x.isNotNull()))
+
+    def total(i):
+        return F.aggregate(F.filter("items", lambda x: x["item_id"] == i), F.lit(0).cast("long"),
+                           lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0).cast("long")))
+
+    quantities = F.map_from_entries(F.transform(ids, lambda i: F.struct(i, total(i))))
+    return (tables.read(spark, data_dir, "shop_orders")
+            .select("order_id", quantities.alias("quantities"))
+            .withColumn("looked_up", F.element_at("quantities", F.lit(item_id))))

@@ -66,3 +66,12 @@ def test_small_mutation_script(spark):
     hist = {r.version: (r.operation, r.inserted, r.updated, r.deleted) for r in t.history().collect()}
     assert hist == {v0: ("WRITE", 3, 0, 0), v1: ("UPDATE", 0, 1, 0), v2: ("DELETE", 0, 0, 1),
                     v3: ("RESTORE", 1, 1, 0)}
+
+
+def test_rerun_commit_does_not_duplicate(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="rerun-")
+    table = versions.build_customer_table(spark, sf_small, root, upto=5)
+    rows = spark.read.parquet(table._data()).count()
+    # Commit the same versions again, as a rerun after a failure before the state moved on.
+    versions.build_customer_table(spark, sf_small, root, upto=5)
+    assert spark.read.parquet(table._data()).count() == rows

@@ -7,8 +7,8 @@ Layout below the table folder:
   the last version, each version's commit time and, for clones, their
   source.
 
-Commits append one partition; reads prune partitions above the requested
-version.  Purging writes the kept rows as a new generation, switches the
+Commits add one partition per version (rerunning a failed commit replaces
+it); reads prune partitions above the requested version.  Purging writes the kept rows as a new generation, switches the
 state file to it and removes the old generation folder (which this class
 created).  There is a single writer per table and no multi-writer
 isolation; this is history kept as ordinary data, not a transaction log.
@@ -116,9 +116,13 @@ class VersionedTable:
     # ------------------------------------------------------------ writes
 
     def _append(self, rows: DataFrame, state: dict) -> None:
-        # Rebalance on the version: adaptive execution sizes the files of each
-        # version and splits a version holding a large share of the rows.
-        (rows.hint("rebalance", h.VERSION).write.mode("append").partitionBy(h.VERSION)
+        # Versions being committed are written with dynamic partition
+        # overwrite: a commit rerun after a failure (before the state file
+        # moved on) replaces its own partitions instead of adding rows twice.
+        # Rebalancing on the version lets adaptive execution size each
+        # version's files and split a version holding a large share of rows.
+        (rows.hint("rebalance", h.VERSION).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(h.VERSION)
          .parquet(self._data(state)))
 
     def commit_feed(self, changes: DataFrame, last_version: int,

@@ -31,7 +31,7 @@ def walk_down(spark: SparkSession, nodes: DataFrame, key: str, parent: Column, w
     frontier = roots
     depth = 0
     while True:
-        frontier.write.mode("append").parquet(f"{level_dir}/depth={depth}")
+        frontier.write.mode("overwrite").parquet(f"{level_dir}/depth={depth}")
         frontier = spark.read.parquet(f"{level_dir}/depth={depth}")
         if frontier.limit(1).count() == 0:
             break

@@ -78,8 +78,8 @@ def test_zorder_keeps_rows_and_narrows_both_columns(spark, sf_small, tmp_path):
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
     zpath = out.inputFiles()[0].rsplit("/", 1)[0]
     rpath = str(tmp_path / "random")
-    src.repartition(8).write.parquet(rpath)
+    src.repartition(16).write.parquet(rpath)
     for col in ("device_id", "time"):
         full = src.agg(F.min(col), F.max(col)).first()
         # Files of the Z-ordered layout cover clearly narrower ranges than a random layout.
-        assert _mean_span(spark, zpath, col, full) < 0.9 * _mean_span(spark, rpath, col, full)
+        assert _mean_span(spark, zpath, col, full) < 0.8 * _mean_span(spark, rpath, col, full)

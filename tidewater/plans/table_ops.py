@@ -408,7 +408,7 @@ def managed_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "kind string, rows_before_drop bigint, files_after_drop boolean")
 
 
-def zorder_readings(spark: SparkSession, data_dir: str, num_files: int = 8) -> DataFrame:
+def zorder_readings(spark: SparkSession, data_dir: str, num_files: int = 16) -> DataFrame:
     """Rewrite the readings Z-ordered on device id and time, so filters on either skip files."""
     work = new_work_dir(spark, "readings-zorder")
     layout.zorder_by(tables.read(spark, data_dir, "heart_readings"), work,

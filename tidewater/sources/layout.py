@@ -39,12 +39,22 @@ def file_ranges(spark: SparkSession, path: str, column: str) -> DataFrame:
                  F.max(column).alias("max_value")))
 
 
-def _below(value):
-    return lambda cut: value > cut
+def _rank_sql(column: str, cuts: list[float], lo: int, hi: int) -> str:
+    """SQL for the number of sorted ``cuts`` below the column's value.
+
+    A balanced tree of comparisons, log2(len(cuts)) levels deep, built as
+    one SQL expression (one call into the JVM); a null value falls into
+    bucket 0.
+    """
+    if lo >= hi:
+        return str(lo)
+    mid = (lo + hi) // 2
+    return (f"CASE WHEN `{column}` > {cuts[mid]!r}D THEN {_rank_sql(column, cuts, mid + 1, hi)} "
+            f"ELSE {_rank_sql(column, cuts, lo, mid)} END")
 
 
 def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8,
-               relative_error: float = 0.001) -> DataFrame:
+               relative_error: float | None = None) -> DataFrame:
     """Add ``_zorder``: the bits of each column's quantile bucket, interleaved.
 
     Each numeric column is mapped to a bucket 0 .. 2**bits - 1 by its
@@ -56,16 +66,18 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8,
     """
     cols = list(columns)
     probs = [i / (2 ** bits) for i in range(1, 2 ** bits)]
-    bounds = df.approxQuantile(cols, probs, relative_error)
-    key = F.lit(0).cast("long")
-    for j, (c, cuts) in enumerate(zip(cols, bounds)):
-        cuts = F.array(*[F.lit(float(x)) for x in sorted(set(cuts))])
-        # The bucket is the number of quantile cuts below the value.
-        bucket = F.size(F.filter(cuts, _below(F.col(c)))).cast("long")
-        for i in range(bits):
-            bit = F.shiftright(bucket, i).bitwiseAND(1)
-            key = key.bitwiseOR(F.shiftleft(bit, i * len(cols) + j))
-    return df.withColumn("_zorder", key)
+    # Half a bucket of rank error is enough for clustering and keeps the
+    # quantile sketch small.
+    error = relative_error if relative_error is not None else 0.5 / (2 ** bits)
+    bounds = df.approxQuantile(cols, probs, error)
+    buckets = {f"__zb{j}": F.expr(_rank_sql(c, sorted(set(float(x) for x in cuts)), 0,
+                                            len(set(cuts)))).cast("long")
+               for j, (c, cuts) in enumerate(zip(cols, bounds))}
+    parts = [f"shiftleft(shiftright(__zb{j}, {i}) & 1, {i * len(cols) + j})"
+             for i in range(bits) for j in range(len(cols))]
+    return (df.withColumns(buckets)
+            .withColumn("_zorder", F.expr(" | ".join(parts)))
+            .drop(*buckets))
 
 
 def zorder_by(df: DataFrame, target: str, columns: Sequence[str], num_files: int,

@@ -10,7 +10,7 @@ reached once, by one path.  Nodes on a cycle are never reached.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 
 def walk_down(spark: SparkSession, nodes: DataFrame, key: str, parent: Column, work_dir: str,
@@ -31,10 +31,13 @@ def walk_down(spark: SparkSession, nodes: DataFrame, key: str, parent: Column, w
     frontier = roots
     depth = 0
     while True:
-        frontier.write.mode("overwrite").parquet(f"{level_dir}/depth={depth}")
-        frontier = spark.read.parquet(f"{level_dir}/depth={depth}")
-        if frontier.limit(1).count() == 0:
+        # The level's row count is observed during its write: no second job.
+        seen = Observation(f"level_{depth}")
+        (frontier.observe(seen, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(f"{level_dir}/level={depth}"))
+        if seen.get["rows"] == 0:
             break
+        frontier = spark.read.parquet(f"{level_dir}/level={depth}")
         if depth >= max_depth:
             raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
         depth += 1

@@ -94,3 +94,15 @@ def test_folding_changes_keeps_the_answer(spark, sf_small):
     assert current.exceptAll(batch).count() == 0 and batch.exceptAll(current).count() == 0
     folds = os.listdir(paths.table("customers_folded"))
     assert len([f for f in folds if f.startswith("through=")]) == 1
+
+
+def test_observed_rule_counts_match_the_feed(spark, sf_small):
+    paths = c.Paths(tempfile.mkdtemp(prefix="status-metrics-"))
+    c.run_status_pipeline(spark, sf_small, paths)
+    from tidewater.streaming import incremental as inc
+    got = inc.read_metrics(spark, paths.metrics("status_silver")).first()
+    status = tables.read(spark, sf_small, "order_status")
+    ok = F.coalesce(F.col("status_timestamp").try_cast("decimal(38,18)") > 1640995200, F.lit(False))
+    assert got.rule == "valid_timestamp"
+    assert got.passed_records == status.where(ok).count()
+    assert got.failed_records == status.where(~ok).count()

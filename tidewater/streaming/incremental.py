@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from tidewater import fs
-from tidewater.streaming.quality import Expectation, check_fail_rules, keep_passing, rule_counts
+from tidewater.streaming.quality import (
+    FAIL, Expectation, check_fail_rules, counts_rows, keep_passing, rule_aggregates, rule_counts,
+)
 
 BATCH_COL = "batch_id"
 
@@ -70,23 +72,35 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
     called with the batch id after its output is written and before Spark
     commits the batch (for example to publish a notification).
     """
+    metrics_schema = "rule string, action string, passed_records long, failed_records long"
+    must_check_first = any(r.action == FAIL for r in rules)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if rules:
+        observed = None
+        if rules and must_check_first:
+            # A 'fail' rule must be checked before anything is written, so
+            # the batch is counted first (cached while it is used twice).
             batch = batch.persist()
             counts = rule_counts(batch, rules).collect()
             check_fail_rules(counts, rules)
-            if metrics:
-                schema = "rule string, action string, passed_records long, failed_records long"
-                write_batch(spark.createDataFrame([tuple(r) for r in counts], schema),
-                            metrics, batch_id)
+            rows = [tuple(r) for r in counts]
             out = keep_passing(batch, rules)
+        elif rules:
+            # Without a 'fail' rule the counts are observed while the batch is
+            # written: one pass, no cache.
+            observed = Observation(f"rules_{batch_id}")
+            out = keep_passing(batch.observe(observed, *rule_aggregates(rules)), rules)
         else:
             out = batch
         if transform is not None:
             out = transform(out, batch_id)
         write_batch(out, sink, batch_id)
-        if rules:
+        if observed is not None:
+            rows = counts_rows(observed.get, rules)
+        if rules and metrics:
+            write_batch(spark.createDataFrame(rows, metrics_schema), metrics, batch_id)
+        if rules and must_check_first:
             batch.unpersist()
         if on_written is not None:
             on_written(batch_id)

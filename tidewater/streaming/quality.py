@@ -35,11 +35,7 @@ def rule_counts(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
 
     One aggregate computes all rules, so the input is scanned once.
     """
-    aggs = []
-    for i, r in enumerate(rules):
-        ok = r.column()
-        aggs += [F.count_if(ok).alias(f"p{i}"), F.count_if(~ok).alias(f"f{i}")]
-    wide = df.agg(*aggs)
+    wide = df.agg(*rule_aggregates(rules))
     rows = F.explode(F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.lit(r.action).alias("action"),
                  F.col(f"p{i}").alias("passed_records"), F.col(f"f{i}").alias("failed_records"))
@@ -47,6 +43,21 @@ def rule_counts(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     return wide.select(rows.alias("r")).select("r.*")
 
 
+def rule_aggregates(rules: Sequence[Expectation]) -> list[Column]:
+    """Passed and failed counts of every rule, as aggregate columns p0, f0, p1, f1, ..."""
+    aggs = []
+    for i, r in enumerate(rules):
+        ok = r.column()
+        aggs += [F.count_if(ok).alias(f"p{i}"), F.count_if(~ok).alias(f"f{i}")]
+    return aggs
+
+
+def counts_rows(values: dict, rules: Sequence[Expectation]) -> list[tuple]:
+    """(rule, action, passed, failed) rows from the p/f aggregate values."""
+    return [(r.name, r.action, int(values[f"p{i}"]), int(values[f"f{i}"]))
+            for i, r in enumerate(rules)]
+
+
 def keep_passing(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     """Rows that pass every 'drop' rule; 'warn' rules keep their rows."""
     cond = F.lit(True)

@@ -119,20 +119,30 @@ LOW_DEVICE_LIMIT = 30
 
 def run_readings_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
                           max_files_per_trigger: int | None = None,
-                          watermark: str | None = None) -> None:
+                          watermark: str | None = None, salt_buckets: int = 8) -> None:
     """Join the readings stream to the patients stream, drop non-positive rates, type columns.
 
     A stream-to-stream inner join: every pair is emitted once, whichever side
     arrives first, so the result equals the batch join.  Without a watermark
     the join keeps both sides in state; pass ``watermark`` (for example
     '2 days') to bound the readings state when late data has a known limit.
+
+    Streaming joins get no adaptive skew handling, so the join key is
+    salted: each reading gets a salt from a hash of its device and time, and
+    each patient row is copied once per salt value.  A patient with a large
+    share of the readings is then spread over ``salt_buckets`` partitions of
+    join state, and each reading still meets each of its patient rows once.
     """
     readings = tables.read_stream(spark, data_dir, "heart_readings", max_files_per_trigger)
     if watermark:
         readings = (readings.withColumn("__event_time", F.timestamp_seconds(F.col("time")))
                     .withWatermark("__event_time", watermark).drop("__event_time"))
     people = tables.read_stream(spark, data_dir, "patients", max_files_per_trigger)
-    joined = readings.join(people, "mrn")
+    salt = "__salt"
+    readings = readings.withColumn(
+        salt, F.pmod(F.xxhash64("device_id", "time"), F.lit(salt_buckets)).cast("int"))
+    people = people.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    joined = readings.join(people, ["mrn", salt]).drop(salt)
 
     def typed(batch: DataFrame, _batch_id: int) -> DataFrame:
         return batch.select(F.col("device_id").cast("int").alias("device_id"), "mrn", "heartrate",

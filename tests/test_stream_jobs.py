@@ -9,7 +9,7 @@ from conftest import duck_for
 from tidewater import tables
 from tidewater.operators import masking
 from tidewater.plans import health, retail
-from tidewater.plans.customers import Paths
+from tidewater.streaming.incremental import Paths
 
 CASES = [
     (retail.sales_orders_cleaned, retail.SALES_ORDERS_CLEANED_SQL),

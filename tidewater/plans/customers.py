@@ -20,6 +20,7 @@ from tidewater.functions import (
 from tidewater.operators import cdc
 from tidewater.session import new_work_dir
 from tidewater.streaming import incremental as inc
+from tidewater.streaming.incremental import Paths
 from tidewater.streaming.quality import DROP, FAIL, WARN, Expectation, rule_counts
 
 # 2021-01-01 00:00:00 UTC: order times must be later than this.
@@ -45,22 +46,6 @@ CUSTOMER_COLUMNS = ["customer_id", "name", "email", "address", "city", "state",
                     "timestamp"]
 
 
-class Paths:
-    """Folders of one pipeline run below a work folder."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
-
-    def metrics(self, name: str) -> str:
-        return f"{self.root}/_metrics/{name}"
-
-
 def _paths(spark: SparkSession, work_dir: str | None, label: str) -> Paths:
     return Paths(work_dir or new_work_dir(spark, label))
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewater import tables
 from tidewater.functions import utc_date_of_ts, window_end_seconds
 from tidewater.operators import masking, mutate
-from tidewater.plans.customers import Paths
 from tidewater.session import new_work_dir
 from tidewater.streaming import incremental as inc
+from tidewater.streaming.incremental import Paths
 from tidewater.streaming.quality import DROP, Expectation
 
 ALERT_THRESHOLD = 15

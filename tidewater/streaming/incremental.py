@@ -16,6 +16,22 @@ from tidewater.streaming.quality import (
 BATCH_COL = "batch_id"
 
 
+class Paths:
+    """Folders of one pipeline run below a work folder: tables, checkpoints, rule counts."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/_checkpoints/{name}"
+
+    def metrics(self, name: str) -> str:
+        return f"{self.root}/_metrics/{name}"
+
+
 def with_provenance(df: DataFrame, load_time: datetime.datetime | None = None,
                     file_col: str = "source_file", time_col: str | None = "processing_time") -> DataFrame:
     """Add the source file of each row and the load time of the run.

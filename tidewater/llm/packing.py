@@ -29,7 +29,7 @@ CAPACITY = 2048
 END_ID = 1
 #: Pieces of classes up to this one are cut to their exact length; shorter rests stay whole.
 EXACT_CLASSES = 8
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 ID_BYTES = 4
 MARKS = ".,;:!?|)\"*#$%&"
 
@@ -53,10 +53,9 @@ class WordEncoder:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python only
             return self._each([text])[0]
         words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn({w for w in words if w not in self.known})
+        new = set(words).difference(self.known)
+        if new:
+            self._learn(new)
         found = b"".join(map(self.known.__getitem__, words))
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
@@ -67,26 +66,28 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words: plain words and their punctuation apart, in one go, all others one by one."""
-        parts, odd = {}, []
+        known, parts, odd = self.known, [], []
         for word in words:
             core = word.rstrip(MARKS)
             low = core.lower()
             if low.isalpha() and "Σ" not in core:
-                parts[word] = (low, word[len(core):])
+                parts.append((word, low, word[len(core):]))
             else:
                 odd.append(word)
-        cores = [c for c in {low for low, _ in parts.values()} if c not in self.known]
-        odd += [t for t in {tail for _, tail in parts.values()} if t and t not in self.known]
+        cores = list({low for _, low, _ in parts}.difference(known))
+        odd += {tail for _, _, tail in parts}.difference(known)
         if cores:
             together = self.tokenizer.encode(" ".join(cores), add_special_tokens=False)
             ids, of = np.array(together.ids, "<u4").tobytes(), np.array(together.word_ids)
             cuts = (np.flatnonzero(np.diff(of, prepend=-1)) * ID_BYTES).tolist() + [len(ids)]
             if len(cuts) == len(cores) + 1:
-                self.known.update(zip(cores, (ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
+                known.update(zip(cores, map(ids.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
             else:
                 odd += cores
-        self.known.update(zip(odd, self._each(odd), strict=True))
-        self.known.update({w: self.known[low] + self.known.get(tail, b"") for w, (low, tail) in parts.items()})
+        if odd:
+            known.update(zip(odd, self._each(odd), strict=True))
+        for word, low, tail in parts:
+            known[word] = known[low] + known[tail] if tail else known[low]
 
 
 @lru_cache(maxsize=2)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import exact_dedup, licenses, packing, pii, secrets, simhash, toxicity
+from tidewater.llm import exact_dedup, licenses, neighbours, packing, piece_lattice, pii, secrets, simhash, toxicity
 from tidewater.tables import read
 
 
@@ -40,6 +40,17 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity_report(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
 
 
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again as a check."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_lattice.encode_documents(read(spark, data_dir, "documents"), model)
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return neighbours.link_report(read(spark, data_dir, "embeddings"))
+
+
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_report(read(spark, data_dir, "documents"))

@@ -38,6 +38,10 @@ class PieceLattice:
         self.longest = max(map(len, self.table))
         #: Everything that a piece begins with, and whether it is a piece itself.
         self.openings = {p[:n]: p[:n] in self.table for p in self.table for n in range(1, len(p) + 1)}
+        # Marks that no piece joins to a letter or digit may end a word, so that "end" and "end," share a lattice.
+        joined = {c for p in self.table for pair in zip(p, p[1:]) if any(map(str.isalnum, pair)) for c in pair}
+        marks = re.escape("".join(c for c in ".,;:!?|*#$%&" if c not in joined))
+        self.split = re.compile(rf"{SPACE}+\w+(?=[{SPACE}{marks}]|$)|{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.words: dict[str, list[int]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
@@ -94,7 +98,7 @@ class PieceLattice:
     def encode(self, text: str) -> list[int]:
         """The ids of the whole text, as the model's own encoder gives them."""
         out: list[int] = []
-        for word in re.findall(f"{SPACE}+[^{SPACE}]*|^[^{SPACE}]+", self.model.normalize(text)):
+        for word in self.split.findall(self.model.normalize(text)):
             ids = self.words.get(word)
             if ids is None:
                 if len(self.words) > CACHED:

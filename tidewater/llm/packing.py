@@ -29,7 +29,9 @@ CAPACITY = 2048
 END_ID = 1
 #: Pieces of classes up to this one are cut to their exact length; shorter rests stay whole.
 EXACT_CLASSES = 8
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+#: Characters of text whose new words are encoded together.
+GROUP_CHARS = 500_000
 ID_BYTES = 4
 MARKS = ".,;:!?|)\"*#$%&"
 
@@ -46,20 +48,34 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        #: By id, whether it ends a word.
+        self.closes = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit numbers."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python only
-            return self._each([text])[0]
-        words = text.split()
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(new)
-        found = b"".join(map(self.known.__getitem__, words))
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers; new words are learned for many texts at once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARS:
+                yield from self._group(group)
+                group, size = [], 0
+        yield from self._group(group)
+
+    def _group(self, texts: list[str]) -> Iterator[bytes]:
+        # A text with these characters, which are white space to Python only, is encoded as it is.
+        split = [None if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        return found
+        new = set().union(*[w for w in split if w]).difference(self.known)
+        if new:
+            self._learn(new)
+        find = self.known.__getitem__
+        for text, words in zip(texts, split, strict=True):
+            yield self._each([text])[0] if words is None else b"".join(map(find, words))
 
     def _each(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,9 +93,10 @@ class WordEncoder:
         cores = list({low for _, low, _ in parts}.difference(known))
         odd += {tail for _, _, tail in parts}.difference(known)
         if cores:
-            together = self.tokenizer.encode(" ".join(cores), add_special_tokens=False)
-            ids, of = np.array(together.ids, "<u4").tobytes(), np.array(together.word_ids)
-            cuts = (np.flatnonzero(np.diff(of, prepend=-1)) * ID_BYTES).tolist() + [len(ids)]
+            together = self.tokenizer.encode_batch_fast([" ".join(cores)], add_special_tokens=False)[0].ids
+            ids = np.array(together, "<u4")
+            cuts = [0, *((np.flatnonzero(self.closes[ids]) + 1) * ID_BYTES).tolist()]
+            ids = ids.tobytes()
             if len(cuts) == len(cores) + 1:
                 known.update(zip(cores, map(ids.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
             else:
@@ -182,8 +199,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         encode = _encoder(definition.value)
         packer = Packer(TaskContext.get().partitionId() << 36, capacity)
         for part in batches:
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                packer.add(doc_id, encode(text.as_py() or "") + end)
+            texts = [t or "" for t in part.column(1).to_pylist()]
+            for doc_id, ids in zip(part.column(0).to_pylist(), encode(texts), strict=True):
+                packer.add(doc_id, ids + end)
                 if len(packer.rows) >= 2000:
                     yield batch(packer.take())
         packer.finish()

@@ -13,12 +13,14 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tidewater.llm.work import map_rows
 
 SPACE = "▁"
-CACHED = 400_000
+CACHED = 700_000
+STRIDE = 64
 
 
 class PieceLattice:
@@ -31,18 +33,18 @@ class PieceLattice:
         ids = range(self.model.get_piece_size())
         self.pieces = [self.model.id_to_piece(i) for i in ids]
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in ids if self.model.is_byte(i)}
-        self.values = {i: b for b, i in self.bytes.items()}
+        self.raw = [p.encode("utf-8") for p in self.pieces]
+        for value, i in self.bytes.items():
+            self.raw[i] = bytes([value])
         plain = [i for i in ids if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
         self.table = {self.pieces[i]: i for i in plain}
         self.score = {self.pieces[i]: self.model.get_score(i) for i in plain}
         self.longest = max(map(len, self.table))
-        #: Everything that a piece begins with, and whether it is a piece itself.
-        self.openings = {p[:n]: p[:n] in self.table for p in self.table for n in range(1, len(p) + 1)}
         # Marks that no piece joins to a letter or digit may end a word, so that "end" and "end," share a lattice.
         joined = {c for p in self.table for pair in zip(p, p[1:]) if any(map(str.isalnum, pair)) for c in pair}
         marks = re.escape("".join(c for c in ".,;:!?|*#$%&" if c not in joined))
         self.split = re.compile(rf"{SPACE}+\w+(?=[{SPACE}{marks}]|$)|{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -61,57 +63,54 @@ class PieceLattice:
         return self.merged(before + piece) == ([before, piece] if before else [piece])
 
     def path(self, word: str) -> list[str]:
-        """The word's pieces: one edge is kept for each end position, then they are read from the end."""
-        size, apart, openings = len(word), self.apart, self.openings
-        last = [""] * (size + 1)
-        for start in range(size):
-            before = last[start]
-            for end in range(start + 1, min(size, start + self.longest) + 1):
+        """The word's pieces, read from its end: each end position keeps the one edge that fits what is before it."""
+        table, apart, longest = self.table, self.apart, self.longest
+        last = {0: ""}
+
+        def closing(end: int) -> str:
+            for start in range(max(0, end - longest), end):
                 edge = word[start:end]
-                known = openings.get(edge)
-                if known is None and end > start + 1:
-                    break  # no piece begins like this
-                if known or end == start + 1:
-                    key = before, edge
-                    fits = apart.get(key)
+                if edge in table or start == end - 1:
+                    before = last.get(start)
+                    if before is None:
+                        before = closing(start)
+                    fits = apart.get((before, edge))
                     if fits is None:
-                        fits = apart[key] = self.stays_apart(before, edge)
+                        fits = apart[before, edge] = self.stays_apart(before, edge)
                     if fits:
-                        last[end] = edge
-                if known is None:
-                    break
-        path, end = [], size
+                        break
+            last[end] = edge
+            return edge
+
+        for end in range(STRIDE, len(word), STRIDE):  # long words from the left, which bounds the recursion
+            closing(end)
+        path, end = [], len(word)
         while end:
-            path.append(last[end])
-            end -= len(last[end])
-        if len(apart) > 2 * CACHED:
-            apart.clear()
+            path.append(last.get(end) or closing(end))
+            end -= len(path[-1])
         return path[::-1]
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         ids: list[int] = []
         for piece in self.path(word):
             known = self.table.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8")]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of the whole text, as the model's own encoder gives them."""
-        out: list[int] = []
-        for word in self.split.findall(self.model.normalize(text)):
-            ids = self.words.get(word)
-            if ids is None:
-                if len(self.words) > CACHED:
-                    self.words.clear()
-                ids = self.words[word] = self.word_ids(word)
-            out += ids
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        """The normalised text that ``ids`` stand for."""
-        raw = b"".join(bytes([self.values[i]]) if i in self.values else self.pieces[i].encode("utf-8") for i in ids)
-        text = raw.decode("utf-8", "replace").replace(SPACE, " ")
-        return text.removeprefix(" ")
+        return np.array(ids, "<i4").tobytes()
+
+    def encode(self, normalised: str) -> np.ndarray:
+        """The ids of a whole normalised text, as the model's own encoder gives them."""
+        words = self.split.findall(normalised)
+        if len(self.words) > CACHED:
+            self.words.clear()
+        if len(self.apart) > 2 * CACHED:
+            self.apart.clear()
+        self.words.update({w: self.word_ids(w) for w in set(words).difference(self.words)})
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ``ids`` stand for, without the space that normalising puts first."""
+        raw = b"".join(map(self.raw.__getitem__, ids.tolist()))
+        return raw.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
@@ -131,10 +130,10 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def each(rows: dict[str, list]) -> dict[str, list]:
         lattice = _lattice(model.value)
-        ids = [lattice.encode(t or "") for t in rows["text"]]
-        plain = [lattice.model.normalize(t or "").replace(SPACE, " ").removeprefix(" ") for t in rows["text"]]
+        texts = [lattice.model.normalize(t or "") for t in rows["text"]]
+        ids = [lattice.encode(t) for t in texts]
         return {"doc_id": rows["doc_id"], "ids": ids, "n_ids": [len(i) for i in ids],
-                "restored": [lattice.decode(i) == p for i, p in zip(ids, plain, strict=True)]}
+                "restored": [lattice.decode(i) == t.replace(SPACE, " ").removeprefix(" ") for i, t in zip(ids, texts, strict=True)]}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_rows(docs.select("doc_id", "text"), each, f"doc_id {kind}, ids array<int>, n_ids long, restored boolean")

@@ -2,7 +2,9 @@
 
 import datetime
 import math
+import os
 
+import duckdb
 import pandas as pd
 
 
@@ -82,3 +84,12 @@ def assert_same(df, con, sql):
     assert len(srows) == len(drows), (len(srows), len(drows))
     for a, b in zip(srows, drows):
         assert _close(a, b), (a, b)
+
+
+def duck_for(data_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(data_dir):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
+    return con

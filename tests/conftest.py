@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tidewater.session import build_session
@@ -35,12 +34,3 @@ def sf_tiny() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(data_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
-    return con

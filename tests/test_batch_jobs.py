@@ -1,7 +1,6 @@
 import pytest
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from tidewater.plans import health, orders, retail, runlog
 
 CASES = [
@@ -55,5 +54,5 @@ def test_settings_for_input_scale():
     small = settings_for_input(10 * 1024 ** 2)
     big = settings_for_input(100 * 1024 ** 4)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (128 * 1024 ** 2))
     assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 ** 2)

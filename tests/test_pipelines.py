@@ -4,8 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from tidewater import tables
 from tidewater.plans import customers as c
 

@@ -3,8 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from tidewater.plans import shop
 
 CASES = [

@@ -1,11 +1,10 @@
 import pytest
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from tidewater.plans import shop_reports as r
 
 CASES = [
-    (r.item_sale_messages, r.ITEM_SALE_MESSAGES_SQL),
+    (r.order_line_shipping, r.ORDER_LINE_SHIPPING_SQL),
     (r.email_first_letters, r.EMAIL_FIRST_LETTERS_SQL),
     (r.event_time_parts, r.EVENT_TIME_PARTS_SQL),
     (r.email_parts, r.EMAIL_PARTS_SQL),
@@ -24,7 +23,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_sql_functions_stay_in_the_jvm(spark, sf_tiny):
-    plan = r.item_sale_messages(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    plan = r.order_line_shipping(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

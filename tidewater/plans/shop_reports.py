@@ -13,56 +13,41 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater import tables
-from tidewater.functions import micros_to_ts
+from tidewater.functions import micros_to_ts, utc_format
 from tidewater.session import new_work_dir
 from tidewater.sources import tables as store
 
-# SQL functions for item announcements: 80% sale price, and a preference by name and price.
-SALE_FUNCTIONS_SQL = [
-    """CREATE OR REPLACE TEMPORARY FUNCTION sale_announcement(item_name STRING, item_price DOUBLE)
+# SQL functions for shipping: what one order line weighs in money, and the parcel service it needs.
+SHIPPING_FUNCTIONS_SQL = [
+    """CREATE OR REPLACE TEMPORARY FUNCTION insured_value(unit_price DOUBLE, pieces BIGINT)
+       RETURNS DOUBLE
+       RETURN coalesce(unit_price, 0) * greatest(coalesce(pieces, 0), 0)""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION parcel_service(category STRING, pieces BIGINT)
        RETURNS STRING
-       RETURN concat('The ', item_name, ' is on sale for $', round(item_price * 0.8, 0))""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION item_preference(name STRING, price DOUBLE)
-       RETURNS STRING
-       RETURN CASE
-         WHEN name = 'Standard Queen Mattress' THEN 'This is my default mattress'
-         WHEN name = 'Premium Queen Mattress' THEN 'This is my favorite mattress'
-         WHEN price > 100 THEN concat('I''d wait until the ', name, ' is on sale for $',
-                                      round(price * 0.8, 0))
-         ELSE concat('I don''t need a ', name)
-       END""",
+       RETURN CASE WHEN category IN ('Mattress', 'Desk') THEN 'freight'
+                   WHEN pieces >= 3 THEN 'pallet'
+                   WHEN pieces IS NULL THEN 'unknown'
+                   ELSE 'parcel' END""",
 ]
 
 
-def register_sale_functions(spark: SparkSession) -> None:
-    for statement in SALE_FUNCTIONS_SQL:
+def order_line_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ordered item: the value to insure and the parcel service, from two SQL functions."""
+    for statement in SHIPPING_FUNCTIONS_SQL:
         spark.sql(statement)
+    lines = tables.read(spark, data_dir, "shop_orders").select("order_id", F.explode("items").alias("i"))
+    return spark.sql(
+        """SELECT order_id, i.item_id, i.quantity, insured_value(i.price_in_usd, i.quantity) AS insured,
+                  parcel_service(substring_index(i.item_name, ' ', -1), i.quantity) AS service
+           FROM {lines}""", lines=lines)
 
 
-def item_sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ordered item: the catalogue name and price, a sale announcement and a preference."""
-    register_sale_functions(spark)
-    items = (tables.read(spark, data_dir, "shop_orders")
-             .select("order_id", F.explode("items.item_id").alias("item_id")))
-    products = tables.read(spark, data_dir, "shop_products")
-    return spark.sql(
-        """SELECT i.order_id, p.item_id, p.name, p.price,
-                  sale_announcement(p.name, p.price) AS message,
-                  item_preference(p.name, p.price) AS preference
-           FROM {items} i JOIN {products} p ON i.item_id = p.item_id""",
-        items=items, products=products)
-
-
-ITEM_SALE_MESSAGES_SQL = """
-SELECT i.order_id, p.item_id, p.name, p.price,
-       concat('The ', p.name, ' is on sale for $', round(p.price * 0.8, 0)) AS message,
-       CASE WHEN p.name = 'Standard Queen Mattress' THEN 'This is my default mattress'
-            WHEN p.name = 'Premium Queen Mattress' THEN 'This is my favorite mattress'
-            WHEN p.price > 100 THEN concat('I''d wait until the ', p.name, ' is on sale for $',
-                                           round(p.price * 0.8, 0))
-            ELSE concat('I don''t need a ', p.name) END AS preference
-FROM (SELECT order_id, unnest(items).item_id AS item_id FROM shop_orders) i
-JOIN shop_products p ON i.item_id = p.item_id
+ORDER_LINE_SHIPPING_SQL = """
+SELECT order_id, i.item_id AS item_id, i.quantity AS quantity,
+       coalesce(i.price_in_usd, 0) * greatest(coalesce(i.quantity, 0), 0) AS insured,
+       CASE WHEN string_split(i.item_name, ' ')[-1] IN ('Mattress', 'Desk') THEN 'freight'
+            WHEN i.quantity >= 3 THEN 'pallet' WHEN i.quantity IS NULL THEN 'unknown' ELSE 'parcel' END AS service
+FROM (SELECT order_id, unnest(items) AS i FROM shop_orders)
 """
 
 
@@ -97,11 +82,12 @@ def event_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: its UTC time, readable date and clock text, calendar parts and a date two days on."""
     events = tables.read(spark, data_dir, "shop_events").select("user_id", "event_timestamp")
     ts = micros_to_ts("event_timestamp")
-    wall = F.convert_timezone(None, F.lit("UTC"), ts)
+    start = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    wall = start + F.make_dt_interval(secs=(F.col("event_timestamp").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
     return events.select(
         "user_id", "event_timestamp", ts.alias("event_time"),
-        F.date_format(wall, "MMMM d, yyyy").alias("event_day"),
-        F.date_format(wall, "HH:mm:ss.SSSSSS").alias("event_clock"),
+        utc_format(ts, "MMMM d, yyyy").alias("event_day"),
+        utc_format(ts, "HH:mm:ss.SSSSSS").alias("event_clock"),
         F.year(wall).alias("year"), F.month(wall).alias("month"),
         F.dayofweek(wall).alias("day_of_week"), F.hour(wall).alias("hour"),
         F.minute(wall).alias("minute"), F.second(wall).alias("second"),
@@ -185,17 +171,16 @@ WHERE NOT EXISTS (SELECT 1 FROM (SELECT unnest(items).item_id AS item_id FROM sh
 """
 
 
+# A document with every field that the report reads; its types become the parse schema.
+UPDATE_DETAILS = '{"create_update": {"cause": "RETRY", "full_refresh": false, "runtime_version": "1.0"}}'
+
+
 def update_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cause, refresh mode and runtime of each pipeline update, parsing the update details
-    with a schema taken from one sample document."""
+    with the schema of one fixed example document."""
     log = tables.read(spark, data_dir, "pipeline_events").where(
         F.col("event_type") == "create_update")
-    sample = log.select("details").limit(1).first()
-    if sample is None:
-        schema = "struct<create_update:struct<cause:string,full_refresh:boolean,runtime_version:string>>"
-        parsed = F.from_json("details", schema)
-    else:
-        parsed = F.from_json("details", F.schema_of_json(F.lit(sample["details"])))
+    parsed = F.from_json("details", F.schema_of_json(F.lit(UPDATE_DETAILS)))
     return log.select("id", F.col("origin.pipeline_name").alias("pipeline_name"),
                       F.col("origin.update_id").alias("update_id"), parsed.alias("d")).select(
         "id", "pipeline_name", "update_id", F.col("d.create_update.cause").alias("cause"),

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Option for file streams: a file counts as new however old its modification time is.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 
-def walk_down(spark: SparkSession, nodes: DataFrame, key: str, parent: Column, work_dir: str,
-              max_depth: int = 100_000) -> DataFrame:
+def walk_down(spark: SparkSession, nodes: DataFrame, key: str, parent: Column, work_dir: str) -> DataFrame:
     """Each node reachable from a root: key, root_key, depth and the path of keys from the root.
 
     A root is a node whose parent is null, is itself, or is not a node.
@@ -38,8 +37,6 @@ def walk_down(spark: SparkSession, nodes: DataFrame, key: str, parent: Column, w
         if seen.get["rows"] == 0:
             break
         frontier = spark.read.parquet(f"{level_dir}/level={depth}")
-        if depth >= max_depth:
-            raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
         depth += 1
         frontier = (children.join(frontier.select(F.col(key).alias("parent"), "root_key", "path"),
                                   "parent")

@@ -110,25 +110,35 @@ def diff(current: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
     return j.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull()).select(*values, CHANGE)
 
 
-def removable(changes: DataFrame, keys: Sequence[str], retain_from: int) -> DataFrame:
-    """Change rows needed only by versions before ``retain_from``.
+def _outdated(retain_from: int, keep_markers: bool) -> Column:
+    old = F.col(VERSION) < F.col("__keep_from")
+    if not keep_markers:
+        old = old | ((F.col(CHANGE) == "delete") & (F.col(VERSION) < retain_from))
+    return F.coalesce(old, F.lit(False))
 
-    For each key the row in force at ``retain_from`` and every later row are
-    kept; older rows of the key can go.  Per-key in-force versions come from
-    a small aggregate joined back on the key.
-    """
+
+def _with_keep_from(changes: DataFrame, keys: Sequence[str], retain_from: int) -> DataFrame:
     keys = list(keys)
     inforce = (changes.where(F.col(VERSION) <= retain_from).groupBy(*keys)
                .agg(F.max(VERSION).alias("__keep_from")))
-    return (changes.join(inforce, keys)
-            .where(F.col(VERSION) < F.col("__keep_from")).select(*changes.columns))
+    return changes.join(inforce, keys, "left")
 
 
-def kept_after_purge(changes: DataFrame, keys: Sequence[str], retain_from: int) -> DataFrame:
+def removable(changes: DataFrame, keys: Sequence[str], retain_from: int,
+              keep_markers: bool = False) -> DataFrame:
+    """Change rows needed only by versions before ``retain_from``.
+
+    For each key the row in force at ``retain_from`` and every later row are
+    kept; older rows of the key can go, and so can an older delete marker
+    with the values it holds.  ``keep_markers`` keeps those, for a branch
+    whose deletes hide rows of its source.
+    """
+    return (_with_keep_from(changes, keys, retain_from)
+            .where(_outdated(retain_from, keep_markers)).select(*changes.columns))
+
+
+def kept_after_purge(changes: DataFrame, keys: Sequence[str], retain_from: int,
+                     keep_markers: bool = False) -> DataFrame:
     """Change rows that remain after removing those only older versions need."""
-    keys = list(keys)
-    inforce = (changes.where(F.col(VERSION) <= retain_from).groupBy(*keys)
-               .agg(F.max(VERSION).alias("__keep_from")))
-    return (changes.join(inforce, keys, "left")
-            .where(F.col("__keep_from").isNull() | (F.col(VERSION) >= F.col("__keep_from")))
-            .select(*changes.columns))
+    return (_with_keep_from(changes, keys, retain_from)
+            .where(~_outdated(retain_from, keep_markers)).select(*changes.columns))

@@ -113,6 +113,10 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
     for k in on:
         eq = _t(k) == _s(k)
         cond = eq if cond is None else cond & eq
+    if not matched:
+        # Target rows can't change: keep them as they are and join only to find the sources to insert.
+        known = target.select(*[F.col(f"`{k}`").alias(f"__t_{k}") for k in on]).distinct()
+        s, t = s.join(known, cond, "left_anti"), t.where(F.lit(False))
     j = t.join(s, cond, "full_outer")
     tin = F.col("__tin").isNotNull()
     sin = F.col("__sin").isNotNull()
@@ -155,7 +159,8 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
             e = e.when(F.col("__act") == 100 + i, val)
         out_cols.append(e.cast(target.schema[c].dataType).alias(c))
     keep = (F.col("__act") >= 0) & ~F.col("__act").isin(*deletes) if deletes else F.col("__act") >= 0
-    return j.where(keep).select(*out_cols)
+    changed = j.where(keep).select(*out_cols)
+    return changed if matched else target.unionByName(changed)
 
 
 def insert_only(target: DataFrame, source: DataFrame, on: Sequence[str],

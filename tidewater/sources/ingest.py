@@ -20,7 +20,7 @@ from tidewater.streaming import incremental as inc
 
 def file_stream(spark: SparkSession, folder: str, fmt: str, schema: StructType,
                 max_files_per_trigger: int | None = None, **options) -> DataFrame:
-    reader = spark.readStream.format(fmt).schema(schema).options(**options)
+    reader = spark.readStream.format(fmt).schema(schema).options(**fs.ANY_AGE, **options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

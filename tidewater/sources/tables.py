@@ -20,6 +20,8 @@ from tidewater.operators import mutate
 def write(df: DataFrame, path: str, mode: str = "overwrite",
           partition_by: Sequence[str] = (), fmt: str = "parquet", **options) -> None:
     """Write ``df`` as a table folder; ``mode`` is Spark's save mode."""
+    if partition_by:  # one partition value's rows meet in few, evenly sized files
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).format(fmt).options(**options)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -33,8 +35,7 @@ def append(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; every other partition is left untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    write(df, path, partition_by=partition_by, partitionOverwriteMode="dynamic")
 
 
 def replace_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> DataFrame:

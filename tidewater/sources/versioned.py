@@ -87,6 +87,8 @@ class VersionedTable:
         own = self.own_changes(state)
         if state.get("source"):
             src = VersionedTable(self.spark, state["source"], self.keys)
+            if int(src.state()["min_version"]) > int(state["pinned"]):
+                raise VersionError(f"version {state['pinned']} of {src.root}, which this branch reads, was purged")
             base = src.changes().where(F.col(h.VERSION) <= state["pinned"])
             return base if own is None else base.unionByName(own.select(*base.columns))
         if own is None:
@@ -111,7 +113,16 @@ class VersionedTable:
         state = self.state()
         versions = self.spark.range(int(state["min_version"]), int(state["last_version"]) + 1) \
             .select(F.col("id").alias("version"))
-        return h.history(self.changes(), versions)
+        found = h.history(self.changes(), versions)
+        named = [F.when(F.col("version") == int(v), F.lit(name)) for v, name in state.get("operations", {}).items()]
+        return found.withColumn("operation", F.coalesce(*named, "operation"))
+
+    def version_at(self, moment: datetime.datetime) -> int:
+        """The version in force at ``moment``, for reading the table as of a time."""
+        past = [int(v) for v, t in self.state()["commits"].items() if t <= _iso(moment)]
+        if not past:
+            raise VersionError(f"the table has no version at {moment}")
+        return max(past)
 
     # ------------------------------------------------------------ writes
 
@@ -145,6 +156,7 @@ class VersionedTable:
         self._append(out, state)
         state["last_version"] = version
         state["commits"][str(version)] = _iso(committed_at)
+        state.setdefault("operations", {})[str(version)] = operation
         self._save(state)
         return version
 
@@ -170,6 +182,8 @@ class VersionedTable:
         the purge, reading a version before ``retain_from`` fails.
         """
         state = self.state()
+        if retain_from > int(state["last_version"]):
+            raise VersionError(f"version {retain_from} does not exist; last is {state['last_version']}")
         commits = {int(k): datetime.datetime.fromisoformat(v) for k, v in state["commits"].items()}
         if now is None:
             now = commits[int(state["last_version"])]
@@ -182,10 +196,10 @@ class VersionedTable:
         if own is None:
             return None
         if dry_run:
-            return h.removable(own, self.keys, retain_from)
+            return h.removable(own, self.keys, retain_from, bool(state.get("source")))
         new_gen = f"g{uuid.uuid4().hex[:8]}"
         old_path = self._data(state)
-        kept = h.kept_after_purge(own, self.keys, retain_from)
+        kept = h.kept_after_purge(own, self.keys, retain_from, bool(state.get("source")))
         (kept.hint("rebalance", h.VERSION).write.partitionBy(h.VERSION)
          .parquet(f"{self.root}/{new_gen}"))
         state["generation"] = new_gen

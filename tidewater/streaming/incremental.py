@@ -36,9 +36,8 @@ def with_provenance(df: DataFrame, load_time: datetime.datetime | None = None,
                     file_col: str = "source_file", time_col: str | None = "processing_time") -> DataFrame:
     """Add the source file of each row and the load time of the run.
 
-    The file comes from the reader's hidden ``_metadata`` column; the load
-    time is passed in by the caller (the clock is never read inside a job)
-    so a rerun can reproduce it.
+    The file comes from the reader's hidden ``_metadata`` column.  Pass
+    ``load_time`` to make a rerun reproduce it; the default is now.
     """
     out = df.withColumn(file_col, F.col("_metadata.file_path"))
     if time_col:
@@ -66,7 +65,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 def stream_table(spark: SparkSession, path: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stage's output table as a stream of its new files."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**fs.ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).drop(BATCH_COL)
@@ -82,8 +81,7 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
     Per micro-batch: count every rule on the batch (one aggregate, stored
     under ``metrics`` keyed by batch), fail before writing anything when a
     'fail' rule is broken, drop rows failing 'drop' rules, apply
-    ``transform``, and write the batch into its own partition.  The batch is
-    cached only while it is used twice.  ``trigger`` defaults to
+    ``transform``, and write the batch into its own partition.  ``trigger`` defaults to
     ``availableNow``: process what is there, then stop.  ``on_written`` is
     called with the batch id after its output is written and before Spark
     commits the batch (for example to publish a notification).
@@ -96,8 +94,7 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
         observed = None
         if rules and must_check_first:
             # A 'fail' rule must be checked before anything is written, so
-            # the batch is counted first (cached while it is used twice).
-            batch = batch.persist()
+            # the batch is read once for the counts and again for the write.
             counts = rule_counts(batch, rules).collect()
             check_fail_rules(counts, rules)
             rows = [tuple(r) for r in counts]
@@ -116,8 +113,6 @@ def run_stage(stream: DataFrame, sink: str, checkpoint: str,
             rows = counts_rows(observed.get, rules)
         if rules and metrics:
             write_batch(spark.createDataFrame(rows, metrics_schema), metrics, batch_id)
-        if rules and must_check_first:
-            batch.unpersist()
         if on_written is not None:
             on_written(batch_id)
 

@@ -45,8 +45,13 @@ def utc_date_of_ts(col) -> Column:
 
 
 def utc_format(col, pattern: str) -> Column:
-    """Format a TIMESTAMP instant as UTC wall-clock text with a datetime pattern."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _c(col)), pattern)
+    """Format a TIMESTAMP instant as UTC wall-clock text with a datetime pattern.
+
+    The CSV writer is the one formatter that takes a zone of its own;
+    ``date_format`` would shift hours that the session's zone skips.
+    """
+    text = F.to_csv(F.struct(_c(col)), {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\u0001"})
+    return F.when(_c(col).isNotNull(), text)
 
 
 def window_end_seconds(col, length_seconds: int) -> Column:

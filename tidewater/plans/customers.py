@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tidewater import fs, tables
 from tidewater.functions import (
@@ -28,16 +29,16 @@ VALID_ORDER_AFTER = datetime.datetime(2021, 1, 1, tzinfo=datetime.timezone.utc)
 # 2022-01-01 00:00:00 UTC in epoch seconds: status updates must be later than this.
 VALID_STATUS_AFTER = 1640995200
 
-NOT_DELETE = "operation = 'DELETE'"
+IS_DELETE = "operation = 'DELETE'"
 
 # Quality rules on the customer change feed, in evaluation order.
 CUSTOMER_RULES = [
     Expectation("valid_id", "customer_id IS NOT NULL", FAIL),
     Expectation("valid_operation", "operation IS NOT NULL", DROP),
-    Expectation("valid_name", f"name IS NOT NULL OR {NOT_DELETE}", WARN),
+    Expectation("valid_name", f"name IS NOT NULL OR {IS_DELETE}", WARN),
     Expectation("valid_address",
                 "(address IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL "
-                f"AND zip_code IS NOT NULL) OR {NOT_DELETE}", WARN),
+                f"AND zip_code IS NOT NULL) OR {IS_DELETE}", WARN),
     Expectation("valid_email",
                 lambda: F.col("email").rlike(EMAIL_PATTERN) | (F.col("operation") == "DELETE"), DROP),
 ]
@@ -230,7 +231,7 @@ def orders_daily_counts(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def orders_gold(spark: SparkSession, paths: Paths) -> DataFrame:
     """Recompute the daily order counts from the silver table and replace the gold table."""
-    silver = spark.read.parquet(paths.table("orders_silver"))
+    silver = inc.read_table(spark, paths.table("orders_silver"), StructType.fromDDL("order_timestamp timestamp"))
     gold = silver.groupBy(utc_date_of_ts("order_timestamp").alias("order_date")).agg(
         F.count(F.lit(1)).alias("total_daily_orders"))
     gold.write.mode("overwrite").parquet(paths.table("orders_by_date"))

@@ -488,8 +488,9 @@ def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _events(spark, data_dir).groupBy("user_id").pivot("event_name", EVENT_NAMES).count()
     orders = _distinct_orders(spark, data_dir).select(
         "order_id", "email", "transaction_timestamp", "purchase_revenue_in_usd")
-    linked = _user_email_pairs(spark, data_dir).join(orders, "email")
-    return (linked.join(counts, "user_id")
+    # The orders join last: their side is a plain scan, so a buyer with many orders is split over tasks.
+    buyers = _user_email_pairs(spark, data_dir).join(counts, "user_id")
+    return (orders.join(buyers, "email")
             .select("user_id", "order_id", "transaction_timestamp",
                     "purchase_revenue_in_usd", *EVENT_NAMES))
 

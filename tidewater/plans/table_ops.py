@@ -210,7 +210,7 @@ def replace_customers_typed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("customer_id").try_cast("bigint").alias("customer_id"), "customer_name", "state",
         "city", F.col("lon").try_cast("double").alias("lon"),
         F.col("lat").try_cast("double").alias("lat"),
-        F.col("units_purchased").try_cast("double").cast("bigint").alias("units_purchased"),
+        F.col("units_purchased").try_cast("double").try_cast("bigint").alias("units_purchased"),
         F.col("loyalty_segment").try_cast("int").alias("loyalty_segment"))
     return store.replace_table(spark, name, typed, f"{work}/typed")
 

@@ -40,18 +40,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def settings_for_input(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024,
-                       max_partitions: int = 50_000) -> dict[str, str]:
+def settings_for_input(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Shuffle and scan settings sized to the input volume.
 
     Scan splits and shuffle partitions aim at ``partition_bytes`` each, so
     every task's share fits in executor memory.  The initial shuffle
-    partition count covers the whole input (capped; aggregates shuffle far
-    less than they read), and adaptive execution coalesces the small
-    partitions it finds at run time.  For 100 TB of input this gives the
-    50,000-partition cap with 128 MB splits.
+    partition count covers the whole input, and adaptive execution
+    coalesces the small partitions it finds at run time.
     """
-    parts = max(200, min(max_partitions, math.ceil(input_bytes / partition_bytes)))
+    parts = max(200, math.ceil(input_bytes / partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(parts),

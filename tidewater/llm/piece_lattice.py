@@ -39,7 +39,8 @@ class PieceLattice:
         plain = [i for i in ids if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
         self.table = {self.pieces[i]: i for i in plain}
         self.score = {self.pieces[i]: self.model.get_score(i) for i in plain}
-        self.longest = max(map(len, self.table))
+        #: Everything that a piece ends with, and whether it is a piece itself.
+        self.endings = {p[n:]: p[n:] in self.table for p in self.table for n in range(len(p))}
         # Marks that no piece joins to a letter or digit may end a word, so that "end" and "end," share a lattice.
         joined = {c for p in self.table for pair in zip(p, p[1:]) if any(map(str.isalnum, pair)) for c in pair}
         marks = re.escape("".join(c for c in ".,;:!?|*#$%&" if c not in joined))
@@ -64,21 +65,26 @@ class PieceLattice:
 
     def path(self, word: str) -> list[str]:
         """The word's pieces, read from its end: each end position keeps the one edge that fits what is before it."""
-        table, apart, longest = self.table, self.apart, self.longest
+        endings, apart = self.endings, self.apart
         last = {0: ""}
 
         def closing(end: int) -> str:
-            for start in range(max(0, end - longest), end):
-                edge = word[start:end]
-                if edge in table or start == end - 1:
-                    before = last.get(start)
-                    if before is None:
-                        before = closing(start)
-                    fits = apart.get((before, edge))
-                    if fits is None:
-                        fits = apart[before, edge] = self.stays_apart(before, edge)
-                    if fits:
-                        break
+            start, edge = end - 1, word[end - 1:end]
+            edges = [(start, edge)]  # a single character is always an edge, known or not
+            while start and (known := endings.get(edge := word[start - 1:end])) is not None:
+                start -= 1
+                if known:
+                    edges.append((start, edge))
+            while edges:
+                start, edge = edges.pop()
+                before = last.get(start)
+                if before is None:
+                    before = closing(start)
+                fits = apart.get((before, edge))
+                if fits is None:
+                    fits = apart[before, edge] = self.stays_apart(before, edge)
+                if fits:
+                    break
             last[end] = edge
             return edge
 

@@ -257,7 +257,10 @@ def subscribed_order_emails(spark: SparkSession, data_dir: str,
 def _subscribed(spark: SparkSession, paths: Paths) -> DataFrame:
     orders = (spark.read.parquet(paths.table("orders_silver"))
               .where(F.col("notifications") == "Y").select("customer_id", "order_id"))
-    customers = current_customers(spark, paths).select("customer_id", "email")
+    # A stored table is a plain scan, so a join splits the orders of a customer who has many.
+    current = paths.table("customers_current")
+    current_customers(spark, paths).select("customer_id", "email").write.mode("overwrite").parquet(current)
+    customers = spark.read.parquet(current)
     return orders.join(customers, "customer_id").select("customer_id", "order_id", "email")
 
 

@@ -248,11 +248,15 @@ FROM shop_events GROUP BY event_name
 """
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per event name and UTC day."""
+def approx_distinct_users(spark: SparkSession, data_dir: str, sketch_bits: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct users per event name and UTC day.
+
+    Sketches count small groups exactly; with 2^12 registers the standard
+    error of large ones is below 2%.
+    """
     return (_events(spark, data_dir)
             .groupBy("event_name", utc_date_from_micros("event_timestamp").alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("approx_users")))
 
 
 # ---------------------------------------------------------------- nested data

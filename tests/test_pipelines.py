@@ -91,8 +91,9 @@ def test_folding_changes_keeps_the_answer(spark, sf_small):
         c.fold_customer_changes(spark, paths)
     current = c.current_customers(spark, paths)
     assert current.exceptAll(batch).count() == 0 and batch.exceptAll(current).count() == 0
-    folds = os.listdir(paths.table("customers_folded"))
-    assert len([f for f in folds if f.startswith("through=")]) == 1
+    # The view reads the newest fold alone: one row per customer, no batch after it.
+    newest = c._change_rows(spark, paths)
+    assert newest.count() == newest.select("customer_id").distinct().count()
 
 
 def test_observed_rule_counts_match_the_feed(spark, sf_small):

@@ -7,6 +7,7 @@ from compare import assert_same, duck_for
 from tidewater import fs, tables
 from tidewater.plans import health, table_ops as ops
 from tidewater.sources import layout
+from tidewater.sources import tables as store
 
 CASES = [
     (ops.merge_users_upsert, ops.MERGE_USERS_UPSERT_SQL),
@@ -60,7 +61,10 @@ def test_managed_and_external(spark, sf_small):
 def test_compaction_keeps_rows(spark, sf_small, tmp_path):
     src = str(tmp_path / "events")
     tables.read(spark, sf_small, "shop_events").repartition(200).write.parquet(src)
-    out = ops.compact_files(spark, src)
+    name = store.temp_name("events")
+    store.publish(spark, name, src)
+    ops.compact_files(spark, name, src)
+    out = spark.table(name)
     assert len(out.inputFiles()) <= 4
     before = spark.read.parquet(src)
     assert out.exceptAll(before).count() == 0 and before.exceptAll(out).count() == 0

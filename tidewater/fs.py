@@ -8,8 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Option for file streams: a file counts as new however old its modification time is.
-ANY_AGE = {"maxFileAge": "36500d"}
+STREAM_BATCH_BYTES = 1 << 40
+
+
+def stream_options(max_files: int | None = None) -> dict[str, str]:
+    """Options of every file stream.
+
+    A file counts as new however old its modification time is.  A backlog is
+    read in batches of ``max_files`` files, or of about a tebibyte.
+    """
+    size = {"maxFilesPerTrigger": str(max_files)} if max_files else {"maxBytesPerTrigger": str(STREAM_BATCH_BYTES)}
+    return {"maxFileAge": "36500d"} | size
 
 
 def _path(spark: SparkSession, path: str):
@@ -55,6 +64,12 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[t
     return sorted(out)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of everything below ``path``, in one file-system call."""
+    fs, hpath = _path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this package created earlier in the same run."""
     fs, hpath = _path(spark, path)

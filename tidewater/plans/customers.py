@@ -140,7 +140,7 @@ def fold_customer_changes(spark: SparkSession, paths: Paths) -> None:
     Afterwards the current view reads one row per customer plus the batches
     written since, instead of every change ever stored; late changes still
     resolve against the kept sequence numbers and delete markers.  The
-    previous fold, which this job wrote, is removed once the marker moves.
+    previous fold is no longer read, and is left for the table's owner.
     """
     last = spark.read.parquet(paths.table("customers_changes")).agg(
         F.max(inc.BATCH_COL)).first()[0]
@@ -150,8 +150,6 @@ def fold_customer_changes(spark: SparkSession, paths: Paths) -> None:
     winners = cdc.winners(_change_rows(spark, paths, upto=last), ["customer_id"])
     winners.write.mode("overwrite").parquet(_folded_dir(paths, last))
     fs.write_text(spark, _fold_marker(paths), str(last))
-    if previous is not None:
-        fs.delete(spark, _folded_dir(paths, int(previous)))
 
 
 def current_customers(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tidewater import tables
 from tidewater.functions import utc_date_of_ts, window_end_seconds
@@ -118,14 +119,15 @@ LOW_DEVICE_LIMIT = 30
 
 
 def run_readings_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
-                          max_files_per_trigger: int | None = None,
-                          watermark: str | None = None, salt_buckets: int = 8) -> None:
-    """Join the readings stream to the patients stream, drop non-positive rates, type columns.
+                          max_files_per_trigger: int | None = None, salt_buckets: int = 8) -> None:
+    """Drop and count non-positive rates, then join the readings stream to the patients stream.
 
-    A stream-to-stream inner join: every pair is emitted once, whichever side
-    arrives first, so the result equals the batch join.  Without a watermark
-    the join keeps both sides in state; pass ``watermark`` (for example
-    '2 days') to bound the readings state when late data has a known limit.
+    The rule runs on the readings themselves, so its counts are of readings
+    and dropped ones never enter the join's state.
+
+    The join is stream to stream: every pair is emitted once, whichever side
+    arrives first, so the result equals the batch join.  As a patient may
+    arrive any time after the readings, both sides stay in state.
 
     Streaming joins get no adaptive skew handling, so the join key is
     salted: each reading gets a salt from a hash of its device and time, and
@@ -133,24 +135,20 @@ def run_readings_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
     share of the readings is then spread over ``salt_buckets`` partitions of
     join state, and each reading still meets each of its patient rows once.
     """
-    readings = tables.read_stream(spark, data_dir, "heart_readings", max_files_per_trigger)
-    if watermark:
-        readings = (readings.withColumn("__event_time", F.timestamp_seconds(F.col("time")))
-                    .withWatermark("__event_time", watermark).drop("__event_time"))
+    inc.run_stage(tables.read_stream(spark, data_dir, "heart_readings", max_files_per_trigger),
+                  paths.table("readings_valid"), paths.checkpoint("readings_valid"),
+                  rules=HEARTRATE_RULES, metrics=paths.metrics("readings_valid"))
+    readings = inc.stream_table(spark, paths.table("readings_valid"),
+                                StructType.fromDDL(tables.SCHEMAS["heart_readings"]), max_files_per_trigger)
     people = tables.read_stream(spark, data_dir, "patients", max_files_per_trigger)
     salt = "__salt"
     readings = readings.withColumn(
         salt, F.pmod(F.xxhash64("device_id", "time"), F.lit(salt_buckets)).cast("int"))
     people = people.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    joined = readings.join(people, ["mrn", salt]).drop(salt)
-
-    def typed(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.select(F.col("device_id").cast("int").alias("device_id"), "mrn", "heartrate",
-                            F.timestamp_seconds(F.floor("time")).alias("time"), "name")
-
-    inc.run_stage(joined, paths.table("recordings_enriched"),
-                  paths.checkpoint("recordings_enriched"), rules=HEARTRATE_RULES,
-                  metrics=paths.metrics("recordings_enriched"), transform=typed)
+    typed = readings.join(people, ["mrn", salt]).select(
+        F.col("device_id").cast("int").alias("device_id"), "mrn", "heartrate",
+        F.timestamp_seconds(F.floor("time")).alias("time"), "name")
+    inc.run_stage(typed, paths.table("recordings_enriched"), paths.checkpoint("recordings_enriched"))
 
 
 def recordings_enriched(spark: SparkSession, data_dir: str,

@@ -204,8 +204,7 @@ def replace_customers_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE {db} LOCATION '{work}/warehouse'")
     name = f"{db}.retail_customers"
     tables.read(spark, data_dir, "retail_customers").write.parquet(f"{work}/raw")
-    spark.catalog.createTable(name, path=f"{work}/raw", source="parquet")
-    raw = spark.table(name)
+    raw = store.publish(spark, name, f"{work}/raw")
     typed = raw.select(
         F.col("customer_id").try_cast("bigint").alias("customer_id"), "customer_name", "state",
         "city", F.col("lon").try_cast("double").alias("lon"),
@@ -256,16 +255,23 @@ def table_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.file_stats(spark, work).withColumn("num_rows", F.lit(rows).cast("bigint"))
 
 
-def compact_files(spark: SparkSession, table_path: str, max_files: int = 4) -> DataFrame:
-    """Rewrite a table stored in many small files into at most ``max_files`` files."""
-    return layout.compact(spark, table_path, new_work_dir(spark, "compacted"), max_files)
+def compact_files(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Rewrite the table ``name``, stored in many small files in ``folder``, into few large ones."""
+    return layout.compact(spark, name, folder, new_work_dir(spark, "compacted"))
 
 
-def cluster_by_device(spark: SparkSession, data_dir: str, num_files: int = 8) -> DataFrame:
-    """Rewrite the readings range-clustered by device id into ``num_files`` files."""
+def _readings_files(spark: SparkSession, data_dir: str, at_least: int) -> int:
+    return layout.file_count(spark, tables.table_path(data_dir, "heart_readings"), at_least=at_least)
+
+
+def cluster_by_device(spark: SparkSession, data_dir: str, min_files: int = 8) -> DataFrame:
+    """Rewrite the readings range-clustered by device id, in files sized from the data.
+
+    Time is the second key, so a device with many readings spans several files.
+    """
     work = new_work_dir(spark, "readings-clustered")
-    layout.cluster_by(tables.read(spark, data_dir, "heart_readings"), work, ["device_id"],
-                      num_files)
+    layout.cluster_by(tables.read(spark, data_dir, "heart_readings"), work, ["device_id", "time"],
+                      _readings_files(spark, data_dir, min_files))
     return spark.read.parquet(work)
 
 
@@ -408,9 +414,9 @@ def managed_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "kind string, rows_before_drop bigint, files_after_drop boolean")
 
 
-def zorder_readings(spark: SparkSession, data_dir: str, num_files: int = 16) -> DataFrame:
+def zorder_readings(spark: SparkSession, data_dir: str, min_files: int = 16) -> DataFrame:
     """Rewrite the readings Z-ordered on device id and time, so filters on either skip files."""
     work = new_work_dir(spark, "readings-zorder")
     layout.zorder_by(tables.read(spark, data_dir, "heart_readings"), work,
-                     ["device_id", "time"], num_files)
+                     ["device_id", "time"], _readings_files(spark, data_dir, min_files))
     return spark.read.parquet(work)

@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewater import fs
+from tidewater.sources.files import hinted_schema, infer_json_schema, rescue_fields
 from tidewater.streaming import incremental as inc
 
 
 def file_stream(spark: SparkSession, folder: str, fmt: str, schema: StructType,
                 max_files_per_trigger: int | None = None, **options) -> DataFrame:
-    reader = spark.readStream.format(fmt).schema(schema).options(**fs.ANY_AGE, **options)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    """The files of ``folder`` as a stream; each landed file is read once."""
+    options = fs.stream_options(max_files_per_trigger) | options
+    return spark.readStream.format(fmt).schema(schema).options(**options).load(folder)
 
 
 def load_new_files(spark: SparkSession, folder: str, fmt: str, schema: StructType,
@@ -47,8 +47,6 @@ def pinned_schema(spark: SparkSession, folder: str, schema_file: str,
     read it, so new files never change the table's columns silently.
     ``hints`` give some columns other types.
     """
-    from tidewater.sources.files import hinted_schema, infer_json_schema
-
     text = fs.read_text(spark, schema_file)
     if text is None:
         schema = infer_json_schema(spark, folder, as_text=True)
@@ -62,10 +60,15 @@ def pinned_schema(spark: SparkSession, folder: str, schema_file: str,
 def ingest_with_provenance(spark: SparkSession, folder: str, target: str, checkpoint: str,
                            schema: StructType, load_time: datetime.datetime | None = None,
                            trigger: dict | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream JSON files into ``target`` with the source file of each row."""
-    stream = inc.with_provenance(file_stream(spark, folder, "json", schema,
-                                             max_files_per_trigger), load_time, time_col=None)
+                           max_files_per_trigger: int | None = None,
+                           rescue_col: str = "unexpected_fields") -> DataFrame:
+    """Stream JSON files into ``target`` with the source file of each row.
+
+    Fields that ``schema`` does not name, such as those that a producer adds
+    after the schema was pinned, are kept as a JSON object in ``rescue_col``.
+    """
+    lines = file_stream(spark, folder, "text", StructType().add("value", "string"), max_files_per_trigger)
+    stream = inc.with_provenance(rescue_fields(lines, schema, rescue_col), load_time, time_col=None)
     inc.run_stage(stream, target, checkpoint, trigger=trigger)
     return inc.read_table(spark, target)
 

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewater import fs
+from tidewater.sources import tables
 
-def compact(spark: SparkSession, path: str, target: str, max_files: int) -> DataFrame:
-    """Rewrite the table at ``path`` into at most ``max_files`` files at ``target``.
 
-    The same rows in fewer, larger files.  ``coalesce`` merges input
-    partitions without a shuffle; readers of ``path`` keep seeing the old
-    files until they switch to ``target``.
+FILE_BYTES = 512 * 1024 * 1024
+
+
+def file_count(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES, at_least: int = 1) -> int:
+    """How many files of about ``file_bytes`` hold the table stored in ``folder``."""
+    return max(at_least, math.ceil(fs.folder_bytes(spark, folder) / file_bytes))
+
+
+def compact(spark: SparkSession, name: str, folder: str, target: str,
+            file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite table ``name``, published over ``folder``, into files of about ``file_bytes``.
+
+    ``coalesce`` merges input partitions without a shuffle.  The name moves to
+    the new folder ``target`` once that is complete; queries that already read
+    the old files can finish, as the old folder is left to the table's owner.
     """
-    spark.read.parquet(path).coalesce(max_files).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    packed = spark.table(name).coalesce(file_count(spark, folder, file_bytes))
+    return tables.replace_table(spark, name, packed, target)
 
 
 def cluster_by(df: DataFrame, target: str, columns: Sequence[str], num_files: int) -> None:

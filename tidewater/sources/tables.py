@@ -38,17 +38,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     write(df, path, partition_by=partition_by, partitionOverwriteMode="dynamic")
 
 
+def publish(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Make ``name`` stand for the Parquet folder ``location``.
+
+    The name is a catalog view, which Spark replaces in one step: it always
+    exists, and a reader gets either the old folder or the new one.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+    return spark.table(name)
+
+
 def replace_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> DataFrame:
-    """Replace table ``name``, rows and schema, by ``df`` (which may read ``name`` itself).
+    """Replace published table ``name``, rows and schema, by ``df`` (which may read ``name`` itself).
 
-    The new rows are written completely to a fresh ``location`` first; only
-    then is the name pointed at them, so readers see either the old or the
-    new table, never a partial one.
+    The new rows are written completely to a fresh ``location`` before the
+    name moves there, so no reader sees a partial table.
     """
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    return spark.table(name)
+    return publish(spark, name, location)
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:

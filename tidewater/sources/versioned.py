@@ -48,6 +48,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self._made: set[str] = set()  # data folders that this object created
 
     # ------------------------------------------------------------ state
 
@@ -132,6 +133,8 @@ class VersionedTable:
         # moved on) replaces its own partitions instead of adding rows twice.
         # Rebalancing on the version lets adaptive execution size each
         # version's files and split a version holding a large share of rows.
+        if not fs.exists(self.spark, self._data(state)):
+            self._made.add(self._data(state))
         (rows.hint("rebalance", h.VERSION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(h.VERSION)
          .parquet(self._data(state)))
@@ -179,7 +182,9 @@ class VersionedTable:
         ``dry_run`` returns the change rows that would go and removes
         nothing.  A retention point younger than seven days before ``now``
         (default: the last commit) needs ``allow_short_retention``.  After
-        the purge, reading a version before ``retain_from`` fails.
+        the purge, reading a version before ``retain_from`` fails.  The old
+        files are removed if this object wrote them all; those of an earlier
+        run stay, and ``retired_folders`` lists them for the table's owner.
         """
         state = self.state()
         if retain_from > int(state["last_version"]):
@@ -202,12 +207,20 @@ class VersionedTable:
         kept = h.kept_after_purge(own, self.keys, retain_from, bool(state.get("source")))
         (kept.hint("rebalance", h.VERSION).write.partitionBy(h.VERSION)
          .parquet(f"{self.root}/{new_gen}"))
+        self._made.add(f"{self.root}/{new_gen}")
         state["generation"] = new_gen
         state["min_version"] = max(int(state["min_version"]), retain_from)
+        if old_path not in self._made:
+            state.setdefault("retired", []).append(old_path)
         self._save(state)
-        fs.delete(self.spark, old_path)
+        if old_path in self._made:
+            fs.delete(self.spark, old_path)
         return None
 
+    def retired_folders(self) -> list[str]:
+        """Folders of purged history that earlier runs wrote and no version reads any more."""
+        return self.state().get("retired", [])
+
     # ------------------------------------------------------------ clones
 
     @classmethod

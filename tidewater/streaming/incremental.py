@@ -65,9 +65,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 def stream_table(spark: SparkSession, path: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stage's output table as a stream of its new files."""
-    reader = spark.readStream.schema(schema).options(**fs.ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).options(**fs.stream_options(max_files_per_trigger))
     return reader.parquet(path).drop(BATCH_COL)
 
 

@@ -67,9 +67,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     """
     from tidewater import fs
 
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**fs.ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**fs.stream_options(max_files_per_trigger))
     path = table_path(data_dir, name)
     if fs.is_dir(spark, path):
         return reader.parquet(path)

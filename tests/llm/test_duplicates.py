@@ -3,6 +3,7 @@ import itertools
 import math
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -114,3 +115,16 @@ def test_embedding_links_match_brute_force(spark):
     found = neighbours.link_report(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
         i: (sum(i in link for link in links), roots[i], roots[i] == i) for i, _, _ in rows}
+
+
+def made_up_group(rng, centre, count, spread):
+    return (centre + spread * rng.standard_normal((count, len(centre)))).tolist()
+
+
+def test_dense_groups_with_links_between_them_are_one_component(spark):
+    rng = np.random.default_rng(1)
+    a, b = np.eye(32)[0], 0.95 * np.eye(32)[0] + math.sqrt(1 - 0.95 ** 2) * np.eye(32)[1]
+    vectors = made_up_group(rng, a, 10, 0.005) + made_up_group(rng, b, 10, 0.005)
+    found = neighbours.link_report(spark.createDataFrame(
+        [(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(19, 0)}

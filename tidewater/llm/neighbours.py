@@ -3,11 +3,13 @@
 Every distinct vector keeps a short list of its nearest neighbours within its
 label.  Lists start from random-hyperplane blocks and improve in rounds: all
 vectors in a neighbourhood are compared with each other, and better neighbours
-enter the lists.  Neighbours at or above the threshold are links, and linked
-vectors form components.  A list is too short for a vector with many links, so
-it is then enlarged to its whole component, compared block by block.  A sample
-of vectors is compared with all others to audit the recall; while it is too
-low, further blocks and rounds follow.
+enter the lists.  Pairs at or above the threshold are links, and linked vectors
+form components.  A list is too short for a vector with many links, so every
+comparison also reports which of its vectors are linked, directly or through
+others, whether or not the links enter a list.  Links are then counted over
+whole components, compared block by block.  A sample of vectors is compared
+with all others to audit the recall; while it is too low, further and larger
+blocks follow, and a search that stays incomplete is an error.
 """
 
 from __future__ import annotations
@@ -27,12 +29,13 @@ from tidewater.llm.work import bound_batches, per_key, staged
 THRESHOLD = 0.93
 NEIGHBOURS = 8
 BLOCK = 128
+LARGEST_BLOCK = 1024
 TABLES = 6
 MAX_BITS = 60
 AUDITED = 400
 RECALL = 0.97
 ATTEMPTS = 5
-SCORED = "node long, other long, score double"
+COMPARED = "node long, other long, score double, linked boolean"
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -112,7 +115,36 @@ def _best(scores: np.ndarray, nodes: np.ndarray, floor: np.ndarray, keep: int) -
     return [nodes[row][good], nodes[top.ravel()][good], found[good]]
 
 
-def seed_lists(nodes: DataFrame, first_table: int, tables: int = TABLES, block: int = BLOCK) -> DataFrame:
+def _first_linked(near: np.ndarray) -> np.ndarray:
+    """The first row that each row is linked with, directly or through others; ``near`` holds the links."""
+    np.fill_diagonal(near, True)
+    first, rows = np.arange(len(near)), np.flatnonzero(near.sum(axis=1) > 1)
+    near = near[np.ix_(rows, rows)]
+    while len(rows):
+        least = first.copy()
+        least[rows] = np.where(near, first[rows], len(first)).min(axis=1)
+        least = least[least]
+        if (least == first).all():
+            break
+        first = least
+    return first
+
+
+def _compare(group: dict[str, np.ndarray], keep: int, threshold: float) -> list[np.ndarray] | None:
+    """Compare all vectors of a group: the best others of each, and one row that ties each to its linked ones."""
+    nodes = group["node"]
+    if len(nodes) < 2:
+        return None
+    u = unit(group["vector"])
+    scores = u @ u.T
+    first = _first_linked(scores >= threshold)
+    tied = np.flatnonzero(first != np.arange(len(first)))
+    best = _best(scores, nodes, group.get("floor", np.full(len(nodes), -1.0)), keep)
+    ties = [nodes[tied], nodes[first[tied]], np.ones(len(tied))]
+    return [*map(np.concatenate, zip(best, ties)), np.arange(len(best[0]) + len(tied)) >= len(best[0])]
+
+
+def seed_lists(nodes: DataFrame, threshold: float, first_table: int, tables: int = TABLES, block: int = BLOCK) -> DataFrame:
     """First neighbours: vectors on the same side of random hyperplanes share a block."""
     sizes = per_key(nodes, ["kind"], F.count("*").alias("n")).where("n > 1")
     bits = F.least(F.lit(MAX_BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / block)))).cast("long")
@@ -133,8 +165,7 @@ def seed_lists(nodes: DataFrame, first_table: int, tables: int = TABLES, block:
     placed = nodes.join(sizes, "kind").select("node", "kind", "vector", bits.alias("bits")).mapInArrow(sides, schema)
     placed = placed.select("node", "vector", F.xxhash64("kind", "at", "side").alias("block"))
     placed = _split(staged(placed, "blocks"), "block", 2 * block)
-    return by_group(placed, ["block", "chunk"], lambda g: _best(
-        (u := unit(g["vector"])) @ u.T, g["node"], np.full(len(u), -1.0), NEIGHBOURS) if len(g["node"]) > 1 else None, SCORED)
+    return by_group(placed, ["block", "chunk"], lambda g: _compare(g, NEIGHBOURS, threshold), COMPARED)
 
 
 def _split(rows: DataFrame, key: str, most: int) -> DataFrame:
@@ -144,23 +175,23 @@ def _split(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.join(sizes, key).withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(key)), chunks)).drop("size")
 
 
-def shortest_lists(scored: DataFrame, keep: int = NEIGHBOURS) -> DataFrame:
-    """The best ``keep`` neighbours of each node: (node, other, score, floor), floor being the last one's score."""
-    lists = scored.groupBy("node").agg(F.slice(F.sort_array(F.collect_set(F.struct("score", "other")), False), 1, keep).alias("l"))
-    floor = F.when(F.size("l") < keep, F.lit(-1.0)).otherwise(F.element_at("l", -1)["score"])
-    return lists.select("node", floor.alias("floor"), F.explode("l").alias("e")).select("node", "e.other", "e.score", "floor")
+def shortest_lists(compared: DataFrame, keep: int = NEIGHBOURS) -> DataFrame:
+    """Per node its best ``keep`` neighbours, the last one's score as floor, and the nodes it is tied to."""
+    pair = F.when(~F.col("linked"), F.struct("score", "other"))
+    lists = compared.groupBy("node").agg(F.slice(F.sort_array(F.collect_set(pair), False), 1, keep).alias("nearest"),
+                                         F.collect_set(F.when(F.col("linked"), F.col("other"))).alias("ties"))
+    return lists.withColumn("floor", F.when(F.size("nearest") < keep, F.lit(-1.0)).otherwise(F.element_at("nearest", -1)["score"]))
 
 
-def descend(lists: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Compare all members of each node's neighbourhood; returns neighbours that beat a list's last one."""
+def descend(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Compare all members of each node's neighbourhood; returns ties, and neighbours that beat a list's last one."""
     around = lists.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
         lists.select(F.col("other").alias("centre"), "node")).distinct()
     around = _split(staged(around, "neighbourhoods"), "centre", 3 * NEIGHBOURS)
     floors = per_key(lists, ["node"], F.max("floor").alias("floor"))
     known = nodes.select("node", "vector").join(floors, "node")
     rows = around.join(known, "node").select("centre", "chunk", "node", "vector", "floor")
-    return by_group(rows, ["centre", "chunk"], lambda g: _best(
-        (u := unit(g["vector"])) @ u.T, g["node"], g["floor"], NEIGHBOURS // 2) if len(g["node"]) > 1 else None, SCORED)
+    return by_group(rows, ["centre", "chunk"], lambda g: _compare(g, NEIGHBOURS // 2, threshold), COMPARED)
 
 
 def count_links(members: DataFrame, threshold: float, block: int = 4 * BLOCK) -> DataFrame:
@@ -207,19 +238,20 @@ def true_links(nodes: DataFrame, threshold: float, sample: int = AUDITED) -> Dat
 def linked_components(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """(node, component) of all nodes with links; audited, and refined until ``recall`` of the sample's links are found."""
     truth = staged(true_links(nodes, threshold), "audited-links")
-    wanted, scored = truth.count(), None
+    wanted, known, groups = truth.count(), None, None
     for attempt in range(ATTEMPTS):
-        seeds = seed_lists(nodes, attempt * TABLES)
-        lists = staged(shortest_lists(seeds if scored is None else seeds.union(scored)), "neighbours")
-        better = staged(descend(lists, nodes), "better-neighbours")
-        scored = staged(lists.select("node", "other", "score").union(better).distinct(), "scored")
-        groups = staged(connected_components(
-            scored.where(F.col("score") >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b"))), "components")
+        seeds = seed_lists(nodes, threshold, attempt * TABLES, block=min(BLOCK << attempt, LARGEST_BLOCK))
+        short = staged(shortest_lists(seeds if known is None else seeds.union(known)), "neighbours")
+        lists = short.select("node", "floor", F.explode("nearest").alias("e")).select("node", "e.other", "e.score", "floor")
+        better = staged(descend(lists, nodes, threshold), "better-neighbours")
+        known = lists.select("node", "other", "score", F.lit(False).alias("linked")).union(better)
+        ties = short.select("node", F.explode("ties")).union(better.where("linked").select("node", "other"))
+        groups = staged(connected_components((ties if groups is None else ties.union(groups)).toDF("a", "b")), "components")
         left, right = groups.toDF("a", "ca"), groups.toDF("b", "cb")
         found = truth.join(left, "a").join(right, "b").where("ca = cb").count()
         if found >= recall * wanted:
-            break
-    return groups
+            return groups
+    raise RuntimeError(f"found only {found} of {wanted} links of the audited vectors")
 
 
 def link_report(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

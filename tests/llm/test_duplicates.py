@@ -128,3 +128,18 @@ def test_dense_groups_with_links_between_them_are_one_component(spark):
     found = neighbours.link_report(spark.createDataFrame(
         [(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")).collect()
     assert {(r.n_links, r.component_id) for r in found} == {(19, 0)}
+
+
+def test_audit_goes_on_until_it_has_seen_rare_links(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((6000, 32))
+    vectors[:150] = vectors[150:300] + 0.01 * rng.standard_normal((150, 32))
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    nodes = neighbours.distinct_vectors(rows).localCheckpoint()
+    assert neighbours.audited_links(nodes, 0.93).select("a").distinct().count() >= neighbours.AUDITED
+
+
+@pytest.mark.parametrize("bits", [0, 1, 7, 17, 24])
+def test_tables_suffice_for_a_pair_at_the_threshold(bits):
+    same_side = 1 - math.acos(0.93) / math.pi
+    assert 1 - (1 - same_side ** bits) ** neighbours.table_count(bits, 0.93) >= 0.99

@@ -7,13 +7,16 @@ enter the lists.  Pairs at or above the threshold are links, and linked vectors
 form components.  A list is too short for a vector with many links, so every
 comparison also reports which of its vectors are linked, directly or through
 others, whether or not the links enter a list.  Links are then counted over
-whole components, compared block by block.  A sample of vectors is compared
-with all others to audit the recall; while it is too low, further and larger
-blocks follow, and a search that stays incomplete is an error.
+whole components, compared block by block.  The more blocks there are, the more
+often they are drawn afresh, so that two vectors at the threshold still meet.
+A sample of vectors is compared with all others to audit the recall; while it
+is too low, further and larger blocks follow, and a search that stays
+incomplete is an error.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,9 +33,13 @@ THRESHOLD = 0.93
 NEIGHBOURS = 8
 BLOCK = 128
 LARGEST_BLOCK = 1024
-TABLES = 6
 MAX_BITS = 60
-AUDITED = 400
+#: Chance that two vectors at the threshold share a block of at least one table.
+MEETING = 0.99
+#: The audit asks ever more vectors, in these steps, until so many of them have links.
+AUDIT_STEPS = (400, 1600, 6400, *[25_600] * 4)
+AUDITED = 100
+AUDIT_TILE = 1024
 RECALL = 0.97
 ATTEMPTS = 5
 COMPARED = "node long, other long, score double, linked boolean"
@@ -144,27 +151,37 @@ def _compare(group: dict[str, np.ndarray], keep: int, threshold: float) -> list[
     return [*map(np.concatenate, zip(best, ties)), np.arange(len(best[0]) + len(tied)) >= len(best[0])]
 
 
-def seed_lists(nodes: DataFrame, threshold: float, first_table: int, tables: int = TABLES, block: int = BLOCK) -> DataFrame:
+def table_count(bits: int, threshold: float) -> int:
+    """How many tables of ``bits`` hyperplanes let two vectors at the threshold meet with the wanted chance."""
+    same = (1 - math.acos(threshold) / math.pi) ** bits
+    return 1 if same >= MEETING else math.ceil(math.log(1 - MEETING) / math.log(1 - same))
+
+
+def seed_lists(nodes: DataFrame, threshold: float, attempt: int = 0, block: int = BLOCK) -> DataFrame:
     """First neighbours: vectors on the same side of random hyperplanes share a block."""
     sizes = per_key(nodes, ["kind"], F.count("*").alias("n")).where("n > 1")
     bits = F.least(F.lit(MAX_BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / block)))).cast("long")
-    schema = "node long, kind long, vector array<float>, bits long, at long, side long"
+    schema = "node long, kind long, at long, side long"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
+    counts = np.array([table_count(b, threshold) for b in range(MAX_BITS + 1)])
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 data, bits = _matrix(batch["vector"]), batch["bits"].to_numpy()
-                mask = (np.int64(1) << bits) - 1
-                for t in range(first_table, first_table + tables):
-                    planes = np.random.default_rng(t).standard_normal((data.shape[1], int(bits.max())))
+                mask, tables = (np.int64(1) << bits) - 1, counts[bits]
+                for t in range(tables.max()):
+                    planes = np.random.default_rng([attempt, t]).standard_normal((int(bits.max()), data.shape[1])).T
                     side = ((data @ planes > 0) << np.arange(planes.shape[1], dtype=np.int64)).sum(axis=1).astype(np.int64)
+                    rows = np.flatnonzero(tables > t)
                     yield pa.RecordBatch.from_arrays(
-                        [*batch.columns, pa.array(np.full(len(data), t)), pa.array(side & mask)], schema=arrow)
+                        [batch["node"].take(pa.array(rows)), batch["kind"].take(pa.array(rows)),
+                         pa.array(np.full(len(rows), t)), pa.array((side & mask)[rows])], schema=arrow)
 
     placed = nodes.join(sizes, "kind").select("node", "kind", "vector", bits.alias("bits")).mapInArrow(sides, schema)
-    placed = placed.select("node", "vector", F.xxhash64("kind", "at", "side").alias("block"))
-    placed = _split(staged(placed, "blocks"), "block", 2 * block)
+    placed = placed.select("node", F.xxhash64("kind", F.lit(attempt), "at", "side").alias("block"))
+    placed = _split(staged(placed, "blocks"), "block", 2 * block).join(nodes.select("node", "vector"), "node")
+    placed = placed.select("block", "chunk", "node", "vector")
     return by_group(placed, ["block", "chunk"], lambda g: _compare(g, NEIGHBOURS, threshold), COMPARED)
 
 
@@ -217,41 +234,67 @@ def count_links(members: DataFrame, threshold: float, block: int = 4 * BLOCK) ->
     return by_group(rows, ["component", "a", "b"], each, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def true_links(nodes: DataFrame, threshold: float, sample: int = AUDITED) -> DataFrame:
-    """All links of ``sample`` nodes, found by comparing them with every vector: (a, b)."""
-    asked = nodes.orderBy(F.xxhash64("node")).limit(sample).select("node", "kind", "vector").toPandas()
-    ids, kinds = asked["node"].to_numpy(), asked["kind"].to_numpy()
-    queries = unit(np.stack(asked["vector"])) if len(asked) else None
+def true_links(nodes: DataFrame, asked: DataFrame, threshold: float) -> DataFrame:
+    """All links of the ``asked`` nodes, found by comparing them with every vector: (a, b)."""
+    rows = asked.select("node", "kind", "vector").toPandas()
+    ids, kinds = rows["node"].to_numpy(), rows["kind"].to_numpy()
+    queries = unit(np.stack(rows["vector"])) if len(rows) else None
     arrow = to_arrow_schema(StructType.fromDDL("a long, b long"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and queries is not None:
-                node, kind = batch["node"].to_numpy(), batch["kind"].to_numpy()
-                q, n = np.nonzero((queries @ unit(_matrix(batch["vector"])).T >= threshold)
-                                  & (kinds[:, None] == kind) & (ids[:, None] != node))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[q]), pa.array(node[n])], schema=arrow)
+                node, kind, vectors = batch["node"].to_numpy(), batch["kind"].to_numpy(), unit(_matrix(batch["vector"])).T
+                for i in range(0, len(ids), AUDIT_TILE):
+                    own = slice(i, i + AUDIT_TILE)
+                    q, n = np.nonzero((queries[own] @ vectors >= threshold)
+                                      & (kinds[own, None] == kind) & (ids[own, None] != node))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[own][q]), pa.array(node[n])], schema=arrow)
 
     return nodes.select("node", "kind", "vector").mapInArrow(run, "a long, b long")
 
 
+def audited_links(nodes: DataFrame, threshold: float) -> DataFrame:
+    """All links (a, b) of sampled nodes; the sample grows until ``AUDITED`` of them have links.
+
+    Where links are rarer than the largest sample can show, the chance of
+    meeting that sets the number of tables has to vouch for the rest.
+    """
+    total, start, seen, truth = nodes.count(), 0, 0, None
+    place = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(max(total, 1)))
+    for step in AUDIT_STEPS:
+        asked = nodes.where((place >= start) & (place < start + step))
+        links = staged(true_links(nodes, asked, threshold), "audited-links")
+        truth = links if truth is None else truth.union(links)
+        start, seen = start + step, seen + links.select("a").distinct().count()
+        if seen >= AUDITED or start >= total:
+            break
+    return truth
+
+
+def share_found(truth: DataFrame, groups: DataFrame) -> float:
+    """Share of the true links that lie within a component: over all links or over the vectors, whichever is less."""
+    placed = truth.join(groups.toDF("a", "ca"), "a", "left").join(groups.toDF("b", "cb"), "b", "left")
+    each = placed.groupBy("a").agg(F.count("*").alias("links"), F.count_if(F.col("ca") == F.col("cb")).alias("found"))
+    return each.agg(F.least(F.sum("found") / F.sum("links"), F.avg(F.col("found") / F.col("links")))).first()[0] or 0.0
+
+
 def linked_components(nodes: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """(node, component) of all nodes with links; audited, and refined until ``recall`` of the sample's links are found."""
-    truth = staged(true_links(nodes, threshold), "audited-links")
-    wanted, known, groups = truth.count(), None, None
+    truth = audited_links(nodes, threshold)
+    unlinked, known, groups = truth.isEmpty(), None, None
     for attempt in range(ATTEMPTS):
-        seeds = seed_lists(nodes, threshold, attempt * TABLES, block=min(BLOCK << attempt, LARGEST_BLOCK))
+        seeds = seed_lists(nodes, threshold, attempt, min(BLOCK << attempt, LARGEST_BLOCK))
         short = staged(shortest_lists(seeds if known is None else seeds.union(known)), "neighbours")
         lists = short.select("node", "floor", F.explode("nearest").alias("e")).select("node", "e.other", "e.score", "floor")
         better = staged(descend(lists, nodes, threshold), "better-neighbours")
         known = lists.select("node", "other", "score", F.lit(False).alias("linked")).union(better)
         ties = short.select("node", F.explode("ties")).union(better.where("linked").select("node", "other"))
         groups = staged(connected_components((ties if groups is None else ties.union(groups)).toDF("a", "b")), "components")
-        left, right = groups.toDF("a", "ca"), groups.toDF("b", "cb")
-        found = truth.join(left, "a").join(right, "b").where("ca = cb").count()
-        if found >= recall * wanted:
+        found = 1.0 if unlinked else share_found(truth, groups)
+        if found >= recall:
             return groups
-    raise RuntimeError(f"found only {found} of {wanted} links of the audited vectors")
+    raise RuntimeError(f"found only {found:.1%} of the links of the audited vectors")
 
 
 def link_report(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

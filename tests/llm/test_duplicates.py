@@ -143,3 +143,10 @@ def test_audit_goes_on_until_it_has_seen_rare_links(spark):
 def test_tables_suffice_for_a_pair_at_the_threshold(bits):
     same_side = 1 - math.acos(0.93) / math.pi
     assert 1 - (1 - same_side ** bits) ** neighbours.table_count(bits, 0.93) >= 0.99
+
+
+def test_a_group_larger_than_a_block_stays_one_component(spark):
+    vectors = made_up_group(np.random.default_rng(3), np.eye(32)[0], 1000, 0.005)
+    found = neighbours.link_report(spark.createDataFrame(
+        [(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(999, 0)}

@@ -186,10 +186,13 @@ def seed_lists(nodes: DataFrame, threshold: float, attempt: int = 0, block: int
 
 
 def _split(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """Deal the rows of large groups into chunks of about ``most``, by the node's hash."""
+    """Deal the rows of large groups into chunks of about ``most``, differently in each group.
+
+    Vectors that share several groups would otherwise be kept apart in all of them.
+    """
     sizes = per_key(rows, [key], F.count("*").alias("size")).where("size > 1")
     chunks = F.ceil(F.col("size") / most)
-    return rows.join(sizes, key).withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(key)), chunks)).drop("size")
+    return rows.join(sizes, key).withColumn("chunk", F.pmod(F.xxhash64("node", key), chunks)).drop("size")
 
 
 def shortest_lists(compared: DataFrame, keep: int = NEIGHBOURS) -> DataFrame:

@@ -25,7 +25,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # The look-behind stands after the first digit, which lets the search skip to hexadecimal digits.
 HEX = re.compile(r"[0-9a-f](?<![0-9a-f]{2})[0-9a-f]{31,}+")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}+")
+# '=' counts only as padding at the end, so that the name in name=value is context and not part of the candidate.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{18,}+={0,2}+")
+CANDIDATE_CHARS = 20
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|bearer|credential|private|signature|session|cookie|salt", re.I | re.A)
 CONTEXT_CHARS = 64
 SURROUNDING_CHARS = 512
@@ -76,7 +78,7 @@ def novel_spans(text: str, strict: list[Span], novelty: Novelty) -> list[Span]:
     found = []
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+        if end - start < CANDIDATE_CHARS or not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
             continue
         if any(start < b[2] and b[0] < end for b in strict):
             continue

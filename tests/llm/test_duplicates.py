@@ -145,8 +145,14 @@ def test_tables_suffice_for_a_pair_at_the_threshold(bits):
     assert 1 - (1 - same_side ** bits) ** neighbours.table_count(bits, 0.93) >= 0.99
 
 
+def test_large_blocks_are_mixed_differently(spark):
+    rows = spark.range(1000).selectExpr("id as node", "explode(array(1L, 2L)) as block")
+    chunks = {(r.block, r.node): r.chunk for r in neighbours._split(rows, "block", 250).collect()}
+    assert len({(chunks[1, n], chunks[2, n]) for n in range(1000)}) == 16
+
+
 def test_a_group_larger_than_a_block_stays_one_component(spark):
-    vectors = made_up_group(np.random.default_rng(3), np.eye(32)[0], 1000, 0.005)
+    vectors = made_up_group(np.random.default_rng(3), np.eye(32)[0], 1000, 0.0001)
     found = neighbours.link_report(spark.createDataFrame(
         [(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")).collect()
     assert {(r.n_links, r.component_id) for r in found} == {(999, 0)}

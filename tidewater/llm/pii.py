@@ -33,9 +33,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 HIDDEN_EMAIL = re.compile(
-    r"([A-Za-z0-9._%+-]{1,64})\x20?[\[({]\x20?(?:at|AT|@)\x20?[\])}]\x20?"
-    r"([A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[({]?\x20?(?:dot|DOT)\x20?[\])}]?\x20?)[A-Za-z0-9-]{2,63}){1,4})")
-LOCAL_PHONE = re.compile(r"[(0-9](?<![\w.(+-][(0-9])[0-9]{1,4}\)?[\x20./-]{0,2}[0-9]{2,4}(?:[\x20./-][0-9]{2,4}){1,3}(?![\w-])")
+    r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]{1,64}+)(?:\x20?[\[({]\x20?(?:at|@)\x20?[\])}]\x20?|\x20at\x20)"
+    r"([A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[({]\x20?dot\x20?[\])}]\x20?|\x20dot\x20)[A-Za-z0-9-]{2,63}){1,4})", re.I | re.A)
+HIDDEN_AT = re.compile(r"[\[({]\x20?(?:at|@)|\x20at\x20", re.I)
+# Any run of 6 to 15 digits, in groups or not, that is no part of a longer number or word.
+LOCAL_PHONE = re.compile(r"[(0-9](?<![\w.(+-][(0-9])(?:[\x20()./-]{0,3}[0-9]){5,14}(?![\w-])")
 CONTACT = re.compile(r"\b(?:tel|telephone|phone|call|fax|mobile|cell|dial|ring|text me|whatsapp|sms|mail|e-mail|email|contact|write|reach)\b", re.I)
 COUNTED = re.compile(r"\b(?:order|invoice|item|version|page|pages|date|total|price|code|ref|part|room|row|id|no|between|from)\b", re.I)
 BEFORE_CHARS = 40
@@ -82,7 +84,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Overlapping candidate spans that the strict formats don't cover."""
-    found = [(m.start(), 4, m.end()) for m in HIDDEN_EMAIL.finditer(text)] if re.search(r"[\[({]\x20?(?:at|AT|@)", text) else []
+    found = [(m.start(), 4, m.end()) for m in HIDDEN_EMAIL.finditer(text)] if HIDDEN_AT.search(text) else []
     return found + [(m.start(), 5, m.end()) for m in LOCAL_PHONE.finditer(text)]
 
 
@@ -96,7 +98,8 @@ def features(text: str, span: Span) -> list[float]:
         kind, end - start, sum(groups), *groups[:4], sum(g > 0 for g in groups), inside.count("-"), inside.count("."),
         inside.count(" "), inside.count("/"), "(" in inside, len(set(re.findall(r"[^\w]", inside))),
         near is not None, far is not None, before.rstrip()[-1:] in tuple("$€£=#:"), before.count("|"),
-        len(re.findall("[0-9]", before)), len(re.findall("(?:dot|DOT)", inside)),
+        len(re.findall("[0-9]", before)), len(re.findall("dot", inside, re.I)),
+        sum(c in "[({" for c in inside), inside.startswith("0"),
     ]
 
 
@@ -148,20 +151,27 @@ def rendered_examples(count: int, seed: int) -> list[tuple[str, int]]:
 
     def personal() -> str:
         if rng.random() < 0.4:
-            a, b = rng.choice([("(at)", "dot"), ("[at]", "[dot]"), ("(at)", "."), ("[at]", "."), ("{at}", "dot")])
+            a, b = rng.choice([("(at)", "dot"), ("[at]", "[dot]"), ("(at)", "."), ("[at]", "."), ("{at}", "dot"), ("at", "dot"), ("at", "dot")])
             gap = "" if b == "." else " "
             return f"{prose()} {word()} {a} {word()}{gap}{b}{gap}{rng.choice(['com', 'org', 'net', 'de', 'fr'])}"
         s = rng.choice("-. ")
-        shape = rng.choice([f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}{s}{number(3)}{s}{number(4)}"])
+        shape = rng.choice([
+            f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}{s}{number(3)}{s}{number(4)}",  # North America
+            f"{number(3)}{s}{number(4)}", number(10), number(7),
+            f"0{number(2)} {number(7)}", f"0{number(3)}/{number(6)}", f"0{number(4)} {number(6)}",  # Germany, Britain
+            f"0{number(1)}{s}{number(2)}{s}{number(2)}{s}{number(2)}{s}{number(2)}",  # France
+            f"{number(3)} {number(3)} {number(3)}", f"{number(2)} {number(2)} {number(2)} {number(2)}",  # Spain, Denmark
+            f"0{number(1)}-{number(4)}-{number(4)}", f"{number(5)} {number(5)}", f"0{number(10)}"])  # Japan, India
         return f"{prose()} {contact()} {shape}"
 
     def ordinary() -> str:
         if rng.random() < 0.15:
-            return f"{prose()} {word()} (at) {word()} {word()}.{word()}"
+            return rng.choice([f"{prose()} {word()} (at) {word()} {word()}.{word()}", f"{prose()} {word()} at {word()}.{word()} {word()}"])
         s = rng.choice("-./ ")
         shape = rng.choice([
             f"20{number(2)}{s}{number(2)}{s}{number(2)}", f"{number(2)}{s}{number(2)}{s}{number(4)}", f"{number(3)} {number(3)} {number(3)}",
-            f"{number(4)}-{number(4)}-{number(4)}", f"{number(2)} {number(2)} {number(2)} {number(2)}", f"{number(3)}{s}{number(3)}{s}{number(4)}"])
+            f"{number(4)}-{number(4)}-{number(4)}", f"{number(2)} {number(2)} {number(2)} {number(2)}", f"{number(3)}{s}{number(3)}{s}{number(4)}",
+            number(rng.randint(6, 12)), f"{number(3)}{s}{number(4)}", f"{number(5)} {number(5)}", f"0{number(rng.randint(6, 10))}"])
         return f"{prose()} {counted()} {shape}"
 
     return [(personal(), 1) if i % 2 else (ordinary(), 0) for i in range(count)]

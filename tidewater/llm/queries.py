@@ -6,13 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import exact_dedup, licenses, neighbours, packing, piece_lattice, pii, secrets, simhash, toxicity
+from tidewater.llm import (
+    alignment, exact_dedup, licenses, line_rules, neighbours, packing, piece_lattice, pii, ranked_search, secrets, simhash, toxicity,
+)
 from tidewater.tables import read
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +65,19 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces in training sequences of 2048 ids."""
     return packing.packing_report(read(spark, data_dir, "documents"), word_tokenizer())
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return ranked_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how common their links are."""
+    return alignment.alignment_report(
+        read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-first quality measures and verdict of every document."""
+    return line_rules.quality_report(read(spark, data_dir, "documents")).drop("cleaned")

@@ -15,6 +15,9 @@ CASES = [
     (versions.purge_history, versions.SNAPSHOT_AT_20_SQL),
     (versions.clone_deep, versions.LATEST_SNAPSHOT_SQL),
     (versions.clone_shallow, versions.BRANCH_WITHOUT_TX_SQL),
+    (versions.table_audit_trail, versions.TABLE_AUDIT_TRAIL_SQL),
+    (versions.customer_changes_between, versions.CUSTOMER_CHANGES_BETWEEN_SQL),
+    (versions.erase_customers, versions.FEED_WITHOUT_DEPARTED_SQL),
 ]
 
 
@@ -74,3 +77,38 @@ def test_rerun_commit_does_not_duplicate(spark, sf_small):
     # Commit the same versions again, as a rerun after a failure before the state moved on.
     versions.build_customer_table(spark, sf_small, root, upto=5)
     assert spark.read.parquet(table._data()).count() == rows
+
+
+def test_exchanging_the_times_mirrors_the_comparison(spark, odd_dir):
+    times = versions.CHANGES_BEFORE, versions.CHANGES_AFTER
+    there = versions.customer_changes_between(spark, odd_dir, *times).collect()
+    back = versions.customer_changes_between(spark, odd_dir, *times[::-1]).collect()
+    mirrored = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert there and sorted(map(str, (tuple(r) for r in there))) == sorted(str(
+        (r.customer_id, mirrored[r.change], r.timestamp_after, r.timestamp_before, r.email_after, r.email_before)) for r in back)
+    with pytest.raises(VersionError):
+        versions.customer_changes_between(spark, odd_dir, versions.FIRST_DAY, times[1])
+
+
+def test_erased_customers_are_in_no_file_and_all_versions_stay(spark, odd_dir, tmp_path):
+    feed = spark.read.parquet(f"{odd_dir}/customer_cdc.parquet")
+    gone = {r.customer_id for r in versions.departed_customers(feed).collect()}
+    before = versions.build_customer_table(spark, odd_dir, str(tmp_path / "before"))
+    left = versions.erase_customers(spark, odd_dir, str(tmp_path / "work"))
+    table = VersionedTable(spark, str(tmp_path / "work" / "customers"), versions.KEYS)
+    assert gone and table.last_version == before.last_version
+    for version in (0, 9, table.last_version):
+        kept = [r for r in before.as_of(version).collect() if r.customer_id not in gone]
+        assert sorted(map(str, table.as_of(version).collect())) == sorted(map(str, kept))
+    files = [str(f) for f in (tmp_path / "work").rglob("*.parquet")]
+    stored = {r.customer_id for f in files for r in spark.read.parquet(f).select("customer_id").distinct().collect()}
+    assert files and not stored & gone
+    assert not table.erase(versions.departed_customers(left))  # a second run finds nobody
+
+
+def test_a_table_whose_every_key_is_erased_still_reads(spark, tmp_path):
+    now = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.commit(spark.range(3).withColumn("_change", F.lit("insert")), "WRITE", now, "ann")
+    assert table.erase(spark.range(9)) and table.as_of(0).count() == 0
+    assert [tuple(r) for r in table.history().collect()] == [(0, "WRITE", "ann", 0, 0, 0)]

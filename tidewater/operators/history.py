@@ -85,6 +85,27 @@ def history(changes: DataFrame, versions: DataFrame) -> DataFrame:
                       for c in ("inserted", "updated", "deleted")]))
 
 
+def compare(changes: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
+    """Keys whose rows differ between two versions, in one aggregate over the change rows.
+
+    Returns the keys, ``change`` ('added', 'removed' or 'changed') and the two
+    rows as structs ``before`` and ``after``, null where the key is absent.
+    Exchanging the versions exchanges the results.
+    """
+    cols = user_columns(changes)
+    row = F.struct(VERSION, F.struct(CHANGE, *cols).alias("row"))
+
+    def state(version: int) -> Column:
+        return F.max(F.when(F.col(VERSION) <= version, row))["row"]
+
+    both = changes.where(F.col(VERSION) <= max(before, after)).groupBy(*keys).agg(
+        state(before).alias("__before"), state(after).alias("__after"))
+    side = lambda name: F.when(F.col(name)[CHANGE] != "delete", F.struct(*[F.col(name)[c].alias(c) for c in cols]))
+    both = both.select(*keys, side("__before").alias("before"), side("__after").alias("after"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(*keys, change.alias("change"), "before", "after")
+
+
 def diff(current: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Change rows (without version) that turn state ``current`` into state ``wanted``.
 

@@ -11,13 +11,17 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater import tables
-from tidewater.operators import history as h
+from tidewater import fs, tables
+from tidewater.operators import cdc, history as h
 from tidewater.session import new_work_dir
+from tidewater.sources import tables as store
 from tidewater.sources.versioned import VersionedTable
 
 # 2026-06-01 00:00:00 UTC: the start of version 0's day.
 FIRST_DAY = datetime.datetime(2026, 6, 1, tzinfo=datetime.timezone.utc)
+# The two moments between which customers are compared.
+CHANGES_BEFORE = datetime.datetime(2026, 6, 10, 12, tzinfo=datetime.timezone.utc)
+CHANGES_AFTER = datetime.datetime(2026, 6, 20, 12, tzinfo=datetime.timezone.utc)
 KEYS = ["customer_id"]
 COLUMNS = ["customer_id", "name", "email", "address", "city", "state", "zip_code", "timestamp"]
 
@@ -56,7 +60,7 @@ def build_customer_table(spark: SparkSession, data_dir: str, root: str,
     last = -1 if last is None else int(last)
     upto = last if upto is None else min(upto, last)
     part = changes.where((F.col(h.VERSION) >= start) & (F.col(h.VERSION) <= upto))
-    table.commit_feed(part, upto, {v: _day_start(v + 1) for v in range(start, upto + 1)})
+    table.commit_feed(part, upto, {v: _day_start(v + 1) for v in range(start, upto + 1)}, author="feed")
     return table
 
 
@@ -71,7 +75,52 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 9) -> Data
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per version with its operation and inserted, updated and deleted rows."""
-    return _table(spark, data_dir, "history").history()
+    return _table(spark, data_dir, "history").history().drop("author")
+
+
+def table_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who made each version and how: the feed, a delete of all rows made twice, and its undoing made twice."""
+    table = _table(spark, data_dir, "audit")
+    last = table.last_version
+    moments = map(_day_start, range(last + 2, last + 6))
+    for _ in range(2):
+        table.delete_where(F.lit(True), next(moments), "analyst")
+    for _ in range(2):
+        table.restore(last, next(moments), "admin")
+    return table.history().select("version", "operation", "author", "inserted", "updated", "deleted")
+
+
+def customer_changes_between(spark: SparkSession, data_dir: str, before: datetime.datetime = CHANGES_BEFORE,
+                             after: datetime.datetime = CHANGES_AFTER) -> DataFrame:
+    """Customers added, removed or changed between two moments, with their email and change time at each."""
+    return _table(spark, data_dir, "between").changes_between(before, after).select(
+        "customer_id", "change", *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in ("timestamp", "email") for side in ("before", "after")])
+
+
+def departed_customers(feed: DataFrame) -> DataFrame:
+    """Ids of the customers whose latest change is a delete."""
+    known = feed.where(F.col("operation").isNotNull()).select("customer_id", "operation", "timestamp")
+    latest = cdc.winners(cdc.mark(known, F.col("timestamp").try_cast("double"), F.col("operation") == "DELETE"), KEYS)
+    return latest.where(F.col(cdc.DELETED)).select("customer_id")
+
+
+def erase_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Erase departed customers from the stored change feed and from every version of the customer table.
+
+    The feed names who left, so it is rewritten last: a run that stops halfway
+    can be repeated.  Superseded files are removed, so no file written here
+    still holds an erased value.  Returns the feed that is left.
+    """
+    work = work_dir or new_work_dir(spark, "erasure")
+    table = build_customer_table(spark, data_dir, f"{work}/customers")
+    old, new = f"{work}/feed-received", f"{work}/feed"
+    store.write(tables.read(spark, data_dir, "customer_cdc"), old, "errorifexists")
+    feed = spark.read.parquet(old)
+    departed = departed_customers(feed)
+    table.erase(departed)
+    store.write(feed.join(departed, "customer_id", "left_anti").select(*feed.columns), new, "errorifexists")
+    fs.delete(spark, old)
+    return spark.read.schema(feed.schema).parquet(new)
 
 
 def restore_version(spark: SparkSession, data_dir: str, version: int = 9) -> DataFrame:
@@ -146,3 +195,28 @@ SELECT r.version, 'MERGE' AS operation, coalesce(c.inserted, 0) AS inserted,
 FROM (SELECT range AS version FROM range(0, (SELECT max(v) FROM w)::BIGINT + 1)) r
 LEFT JOIN c ON c.v = r.version
 """
+
+TABLE_AUDIT_TRAIL_SQL = f"""
+WITH h AS ({CHANGE_HISTORY_SQL}),
+t AS (SELECT max(version) AS last, (sum(inserted) - sum(deleted))::BIGINT AS present FROM h)
+SELECT version, operation, 'feed' AS author, inserted, updated, deleted FROM h
+UNION ALL SELECT last + 1, 'DELETE', 'analyst', 0, 0, present FROM t
+UNION ALL SELECT last + 2, 'DELETE', 'analyst', 0, 0, 0 FROM t
+UNION ALL SELECT last + 3, 'RESTORE', 'admin', present, 0, 0 FROM t
+UNION ALL SELECT last + 4, 'RESTORE', 'admin', 0, 0, 0 FROM t
+"""
+
+# Version v is committed at the end of day v, so noon of June 10 and 20 see versions 8 and 18.
+CUSTOMER_CHANGES_BETWEEN_SQL = f"""
+WITH b AS ({_as_of_sql('8')}), a AS ({_as_of_sql('18')})
+SELECT coalesce(b.customer_id, a.customer_id) AS customer_id,
+       CASE WHEN b.customer_id IS NULL THEN 'added' WHEN a.customer_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.timestamp AS timestamp_before, a.timestamp AS timestamp_after, b.email AS email_before, a.email AS email_after
+FROM b FULL JOIN a ON a.customer_id = b.customer_id WHERE b IS DISTINCT FROM a
+"""
+
+FEED_WITHOUT_DEPARTED_SQL = """
+SELECT * FROM customer_cdc WHERE customer_id NOT IN (
+  SELECT customer_id FROM customer_cdc WHERE operation IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY TRY_CAST(timestamp AS DOUBLE) DESC NULLS LAST) = 1 AND operation = 'DELETE')
+"""

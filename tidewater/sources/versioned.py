@@ -4,14 +4,15 @@ Layout below the table folder:
 
 * ``<generation>/_version=N/`` - change rows committed as version N;
 * ``_state.json`` - the current generation, the oldest readable version,
-  the last version, each version's commit time and, for clones, their
-  source.
+  the last version, each version's commit time, operation and author, the
+  columns and, for clones, their source.
 
 Commits add one partition per version (rerunning a failed commit replaces
-it); reads prune partitions above the requested version.  Purging writes the kept rows as a new generation, switches the
-state file to it and removes the old generation folder (which this class
-created).  There is a single writer per table and no multi-writer
-isolation; this is history kept as ordinary data, not a transaction log.
+it); reads prune partitions above the requested version.  Purging and erasing
+write the kept rows as a new generation, switch the state file to it and
+remove the old generation folder if this run created it.  There is a single
+writer per table and no multi-writer isolation; this is history kept as
+ordinary data, not a transaction log.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tidewater import fs
 from tidewater.operators import history as h
@@ -60,7 +62,8 @@ class VersionedTable:
         text = fs.read_text(self.spark, self._state_path)
         if text is None:
             return {"generation": "g0", "min_version": 0, "last_version": -1, "commits": {},
-                    "columns": None, "source": None, "pinned": None, "synced": None}
+                    "columns": None, "source": None, "pinned": None, "synced": None,
+                    "operations": {}, "authors": {}}
         return json.loads(text)
 
     def _save(self, state: dict) -> None:
@@ -78,9 +81,9 @@ class VersionedTable:
     def own_changes(self, state: dict | None = None) -> DataFrame | None:
         state = state or self.state()
         path = self._data(state)
-        if not fs.list_files(self.spark, path):
+        if not fs.exists(self.spark, path):
             return None
-        return self.spark.read.option("basePath", path).parquet(path)
+        return self.spark.read.schema(StructType.fromJson(state["columns"])).option("basePath", path).parquet(path)
 
     def changes(self) -> DataFrame:
         """All change rows visible to this table (a shallow clone adds its pinned source)."""
@@ -110,13 +113,17 @@ class VersionedTable:
         return h.snapshot(self.changes(), self.keys, version)
 
     def history(self) -> DataFrame:
-        """One row per version with its operation and inserted, updated, deleted counts."""
+        """One row per version: operation, author, and inserted, updated and deleted rows."""
         state = self.state()
-        versions = self.spark.range(int(state["min_version"]), int(state["last_version"]) + 1) \
-            .select(F.col("id").alias("version"))
-        found = h.history(self.changes(), versions)
-        named = [F.when(F.col("version") == int(v), F.lit(name)) for v, name in state.get("operations", {}).items()]
-        return found.withColumn("operation", F.coalesce(*named, "operation"))
+        made_by = [(v, state["operations"].get(str(v), "MERGE"), state["authors"].get(str(v)))
+                   for v in range(int(state["min_version"]), int(state["last_version"]) + 1)]
+        versions = self.spark.createDataFrame(made_by, "version long, made_by string, author string")
+        return h.history(self.changes(), versions.select("version")).join(versions, "version").select(
+            "version", F.col("made_by").alias("operation"), "author", "inserted", "updated", "deleted")
+
+    def changes_between(self, before: datetime.datetime, after: datetime.datetime) -> DataFrame:
+        """Keys whose rows differ between two moments, with both rows (see ``history.compare``)."""
+        return h.compare(self.changes(), self.keys, self.version_at(before), self.version_at(after))
 
     def version_at(self, moment: datetime.datetime) -> int:
         """The version in force at ``moment``, for reading the table as of a time."""
@@ -135,20 +142,23 @@ class VersionedTable:
         # version's files and split a version holding a large share of rows.
         if not fs.exists(self.spark, self._data(state)):
             self._made.add(self._data(state))
+        state["columns"] = rows.select(*[c for c in rows.columns if c != h.VERSION], h.VERSION).schema.jsonValue()
         (rows.hint("rebalance", h.VERSION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(h.VERSION)
          .parquet(self._data(state)))
 
     def commit_feed(self, changes: DataFrame, last_version: int,
-                    commit_times: dict[int, datetime.datetime]) -> None:
+                    commit_times: dict[int, datetime.datetime], author: str | None = None) -> None:
         """Append change rows already numbered by version (for example from a feed)."""
         state = self.state()
         self._append(changes, state)
         state["last_version"] = max(int(state["last_version"]), int(last_version))
         state["commits"].update({str(v): _iso(t) for v, t in commit_times.items()})
+        state["authors"].update({str(v): author for v in commit_times})
         self._save(state)
 
-    def commit(self, rows: DataFrame, operation: str, committed_at: datetime.datetime) -> int:
+    def commit(self, rows: DataFrame, operation: str, committed_at: datetime.datetime,
+               author: str | None = None) -> int:
         """Append change rows (user columns and ``_change``) as the next version."""
         state = self.state()
         version = int(state["last_version"]) + 1
@@ -159,21 +169,37 @@ class VersionedTable:
         self._append(out, state)
         state["last_version"] = version
         state["commits"][str(version)] = _iso(committed_at)
-        state.setdefault("operations", {})[str(version)] = operation
+        state["operations"][str(version)] = operation
+        state["authors"][str(version)] = author
         self._save(state)
         return version
 
-    def restore(self, version: int, committed_at: datetime.datetime) -> int:
+    def restore(self, version: int, committed_at: datetime.datetime, author: str | None = None) -> int:
         """Record a new version whose contents equal those at ``version``."""
         wanted = self.as_of(version)
         current = self.as_of()
-        return self.commit(h.diff(current, wanted, self.keys), "RESTORE", committed_at)
+        return self.commit(h.diff(current, wanted, self.keys), "RESTORE", committed_at, author)
 
-    def delete_where(self, cond: Column, committed_at: datetime.datetime) -> int:
+    def delete_where(self, cond: Column, committed_at: datetime.datetime, author: str | None = None) -> int:
         """Delete the current rows matching ``cond`` as a new version."""
         gone = self.as_of().where(F.coalesce(cond, F.lit(False))).withColumn(
             h.CHANGE, F.lit("delete"))
-        return self.commit(gone, "DELETE", committed_at)
+        return self.commit(gone, "DELETE", committed_at, author)
+
+    def erase(self, gone: DataFrame) -> bool:
+        """Remove the keys in ``gone`` from every version, as if they had never been there.
+
+        All versions stay readable and keep everyone else's rows.  Returns
+        whether anything had to go; if not, nothing is written.  The old files
+        are removed as after a purge.
+        """
+        state = self.state()
+        own = self.own_changes(state)
+        gone = gone.select(*self.keys).distinct()
+        if own is None or own.join(gone, self.keys, "left_semi").isEmpty():
+            return False
+        self._replace_history(own.join(gone, self.keys, "left_anti").select(*own.columns), state)
+        return True
 
     def purge(self, retain_from: int, now: datetime.datetime | None = None,
               allow_short_retention: bool = False, dry_run: bool = False) -> DataFrame | None:
@@ -202,23 +228,25 @@ class VersionedTable:
             return None
         if dry_run:
             return h.removable(own, self.keys, retain_from, bool(state.get("source")))
-        new_gen = f"g{uuid.uuid4().hex[:8]}"
-        old_path = self._data(state)
-        kept = h.kept_after_purge(own, self.keys, retain_from, bool(state.get("source")))
-        (kept.hint("rebalance", h.VERSION).write.partitionBy(h.VERSION)
-         .parquet(f"{self.root}/{new_gen}"))
-        self._made.add(f"{self.root}/{new_gen}")
-        state["generation"] = new_gen
         state["min_version"] = max(int(state["min_version"]), retain_from)
+        self._replace_history(h.kept_after_purge(own, self.keys, retain_from, bool(state.get("source"))), state)
+        return None
+
+    def _replace_history(self, kept: DataFrame, state: dict) -> None:
+        """Write ``kept`` as a new generation, move the table to it and remove the old one if it was made here."""
+        old_path, state["generation"] = self._data(state), f"g{uuid.uuid4().hex[:8]}"
+        self._append(kept, state)
         if old_path not in self._made:
             state.setdefault("retired", []).append(old_path)
         self._save(state)
         if old_path in self._made:
             fs.delete(self.spark, old_path)
-        return None
 
     def retired_folders(self) -> list[str]:
-        """Folders of purged history that earlier runs wrote and no version reads any more."""
+        """Folders that earlier runs wrote and no version reads any more.
+
+        They still hold purged or erased values until the table's owner removes them.
+        """
         return self.state().get("retired", [])
 
     # ------------------------------------------------------------ clones
@@ -235,7 +263,7 @@ class VersionedTable:
         clone._append(rows, state)
         state.update(last_version=upto, min_version=int(src_state["min_version"]), synced=upto,
                      commits={k: v for k, v in src_state["commits"].items() if int(k) <= upto},
-                     copied_from=source.root)
+                     operations=src_state["operations"], authors=src_state["authors"], copied_from=source.root)
         clone._save(state)
         return clone
 
@@ -249,7 +277,7 @@ class VersionedTable:
             self._append(source.changes().where(F.col(h.VERSION) > synced), state)
             state["commits"].update({k: v for k, v in src_state["commits"].items()
                                      if int(k) > synced})
-            state.update(last_version=last, synced=last)
+            state.update(last_version=last, synced=last, operations=src_state["operations"], authors=src_state["authors"])
             self._save(state)
 
     @classmethod
@@ -258,6 +286,8 @@ class VersionedTable:
         branch = cls(source.spark, root, source.keys)
         state = branch.state()
         state.update(source=source.root, pinned=version, last_version=version,
+                     operations={k: v for k, v in source.state()["operations"].items() if int(k) <= version},
+                     authors={k: v for k, v in source.state()["authors"].items() if int(k) <= version},
                      min_version=int(source.state()["min_version"]),
                      commits={k: v for k, v in source.state()["commits"].items()
                               if int(k) <= version})

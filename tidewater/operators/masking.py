@@ -9,6 +9,7 @@ views restrict what a dataset shows; they are not a security boundary.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -49,3 +50,11 @@ def mask_column(df: DataFrame, column: str, member: bool, keep: int = 2) -> Data
     masked = mask_keep_last(F.col(column).cast("string"), keep) if member \
         else F.col(column).cast("string")
     return df.withColumn(column, masked)
+
+
+def keyed_token(value: Column, secret: bytes) -> Column:
+    """A token for ``value`` that nobody can compute or reverse without ``secret`` (HMAC-SHA-256, hexadecimal)."""
+    key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    pad = lambda byte: F.lit(bytes(b ^ byte for b in key))
+    inner = F.unhex(F.sha2(F.concat(pad(0x36), F.encode(value, "UTF-8")), 256))
+    return F.sha2(F.concat(pad(0x5C), inner), 256)

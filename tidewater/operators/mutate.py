@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 
 class SchemaMismatch(ValueError):
@@ -82,6 +82,12 @@ def _s(c: str) -> Column:
     return F.col(f"`__s_{c}`")
 
 
+def _spread(df: DataFrame, on: Sequence[str]) -> Column:
+    """0 for rows whose keys are all present; for others a number that deals them over all tasks."""
+    plain = [f"`{f.name}`" for f in df.schema if isinstance(f.dataType, AtomicType)]
+    return F.when(_all_present(on), F.lit(0).cast("long")).otherwise(F.xxhash64(*plain))
+
+
 def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
           matched: Sequence[WhenMatched] = (), not_matched: Sequence[WhenNotMatched] = (),
           check_conflicts: bool = True) -> DataFrame:
@@ -95,8 +101,10 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
     source columns are ignored.  Raises ``MergeConflict`` when several source
     rows match one target row.
 
-    Planned as one full outer join on the keys (a shuffle of both sides, or
-    a broadcast of a side Spark finds small) and one projection.
+    Planned as one full outer join on the keys and one projection.  Rows with
+    a null key are spread by a hash of the row, as they match nothing.  Looking
+    for conflicts reads both inputs once more: pass ``check_conflicts=False``
+    when the source is known to have one row per key.
     """
     on = list(on)
     cols = target.columns
@@ -106,10 +114,11 @@ def merge(target: DataFrame, source: DataFrame, on: Sequence[str],
         clash = multi.join(target.select(*on), on, "left_semi")
         if clash.limit(1).count() > 0:
             raise MergeConflict("several source rows match the same target row")
-    t = target.select(*[F.col(f"`{c}`").alias(f"__t_{c}") for c in cols], F.lit(True).alias("__tin"))
+    t = target.select(*[F.col(f"`{c}`").alias(f"__t_{c}") for c in cols], F.lit(True).alias("__tin"),
+                      _spread(target, on).alias("__t_spread"))
     s = source.select(*[F.col(f"`{c}`").alias(f"__s_{c}") for c in source.columns],
-                      F.lit(True).alias("__sin"))
-    cond = None
+                      F.lit(True).alias("__sin"), _spread(source, on).alias("__s_spread"))
+    cond = F.col("__t_spread") == F.col("__s_spread") if matched else None
     for k in on:
         eq = _t(k) == _s(k)
         cond = eq if cond is None else cond & eq
@@ -196,6 +205,18 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def by_position(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give the first column the schema's first name and type, and so on; the incoming names play no part.
+
+    Raises ``SchemaMismatch`` when the number of columns differs.  A value that
+    doesn't fit its column's type fails the write.
+    """
+    if len(df.columns) != len(schema):
+        raise SchemaMismatch(f"{len(df.columns)} columns for the {len(schema)} of the target")
+    return df.toDF(*[f"_{i}" for i in range(len(schema))]).select(
+        *[F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
 def evolve(existing: StructType, df: DataFrame, allow: bool) -> StructType:
     """Target schema after appending ``df``: new columns are added only when ``allow``."""
     names = {f.name for f in existing.fields}

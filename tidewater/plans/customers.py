@@ -20,6 +20,7 @@ from tidewater.functions import (
 )
 from tidewater.operators import cdc
 from tidewater.session import new_work_dir
+from tidewater.sources.intervals import IntervalTable
 from tidewater.streaming import incremental as inc
 from tidewater.streaming.incremental import Paths
 from tidewater.streaming.quality import DROP, FAIL, WARN, Expectation, rule_counts
@@ -181,6 +182,32 @@ def customers_current_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("operation") == "DELETE").select(*CUSTOMER_COLUMNS)
 
 
+def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of the feed that pass its drop rules, with their numeric sequence and delete marker."""
+    feed = _valid_customer_feed(tables.read(spark, data_dir, "customer_cdc"))
+    return cdc.mark(feed, _customer_sequence(), F.col("operation") == "DELETE")
+
+
+def customer_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every version of each customer's row with the times from and to which it was valid."""
+    table = IntervalTable(spark, f"{work_dir or new_work_dir(spark, 'customer-history')}/versions", ["customer_id"])
+    table.apply(customer_changes(spark, data_dir).select(*CUSTOMER_COLUMNS[:-1], cdc.SEQ, cdc.DELETED))
+    return table.versions().select(*CUSTOMER_COLUMNS[:-1], "valid_from", "valid_to")
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH c AS (SELECT *, TRY_CAST(timestamp AS DOUBLE) AS seq FROM customer_cdc WHERE operation = 'DELETE' OR (operation IS NOT NULL
+             AND regexp_matches(email, '^([a-zA-Z0-9_\\-\\.]+)@([a-zA-Z0-9_\\-\\.]+)\\.([a-zA-Z]{2,5})$'))),
+one AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY customer_id, seq ORDER BY (operation = 'DELETE') DESC,
+          name DESC NULLS LAST, email DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST,
+          state DESC NULLS LAST, zip_code DESC NULLS LAST) = 1),
+v AS (SELECT *, lead(seq) OVER (PARTITION BY customer_id ORDER BY seq NULLS FIRST) AS following FROM one)
+SELECT customer_id, name, email, address, city, state, zip_code, make_timestamp((seq * 1000000)::BIGINT) AS valid_from,
+       make_timestamp((following * 1000000)::BIGINT) AS valid_to
+FROM v WHERE operation <> 'DELETE'
+"""
+
+
 def customer_counts_by_state(spark: SparkSession, data_dir: str,
                              work_dir: str | None = None) -> DataFrame:
     """Active customers per state, recomputed in full from the current customer table."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -237,3 +239,18 @@ SELECT device_id, repeat('*', greatest(length(CAST(mrn AS VARCHAR)) - 2, 0))
          || right(CAST(mrn AS VARCHAR), 2) AS mrn, heartrate, time, name
 FROM ({READINGS_FOR_GROUP_SQL})
 """
+
+
+def research_readings(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Readings for outside researchers: linked per patient, without patient id, device or calendar time.
+
+    Patients are named by tokens that depend on ``secret`` (see
+    ``masking.keyed_token``).  Pass the same secret to get the same tokens
+    again; without one, a fresh secret is drawn and forgotten.
+    """
+    millis = F.round(F.col("time") * 1000).cast("long")
+    kept = tables.read(spark, data_dir, "heart_readings").where("heartrate > 0").select("mrn", millis.alias("ms"), "heartrate")
+    first = kept.groupBy("mrn").agg(F.min("ms").alias("first"))
+    token = masking.keyed_token(F.col("mrn").cast("string"), secret or secrets.token_bytes(32))
+    return kept.join(first.withColumn("patient_token", token), "mrn").select(
+        "patient_token", (F.col("ms") - F.col("first")).alias("ms_since_first"), "heartrate")

@@ -1,4 +1,4 @@
-"""Visits, buyers and orders followed over time: sessions, lifetime value, order tracking, late arrivals."""
+"""Shoppers and orders followed over time: visits, funnel, lifetime value, baskets, order tracking, late arrivals."""
 
 from __future__ import annotations
 
@@ -6,24 +6,39 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater import tables
 from tidewater.functions import micros_to_ts, utc_timestamp_text
+from tidewater.session import new_work_dir
 
-# A pause of exactly 30 minutes stays within a visit; Spark's session windows end before their gap is over.
-VISIT_GAP = "1800 seconds 1 microsecond"
+# A pause of exactly 30 minutes stays within a visit: Spark joins session windows that touch.
+VISIT_GAP_SECONDS = 1800
+# What a user does on the way to a purchase, in order.
+FUNNEL = ["product_view", "add_item", "checkout", "finalize"]
+HOUR_MICROS = 3_600_000_000
 # Status times must be later than this: 2022-01-01 00:00:00 UTC in epoch seconds.
 VALID_STATUS_AFTER = 1640995200
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's events cut into visits at pauses of over 30 minutes: length, entry source, revenue."""
+    """Each user's events cut into visits at pauses of over 30 minutes: length, entry source, revenue.
+
+    Visits are first built within each user's day, then those that touch are
+    joined, so that a very busy user is spread over their days.
+    """
     events = (tables.read(spark, data_dir, "shop_events")
               .select("user_id", "event_timestamp", "event_name", "traffic_source",
                       F.col("ecommerce.purchase_revenue_in_usd").alias("usd"))
               .dropDuplicates(["user_id", "event_timestamp"]).withColumn("at", micros_to_ts("event_timestamp")))
-    return events.groupBy("user_id", F.session_window("at", VISIT_GAP).alias("visit")).agg(
-        F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.count("*").alias("events"),
-        F.min_by("traffic_source", "at").alias("entry_source"),
-        F.count_if(F.col("event_name") == "finalize").alias("purchases"),
-        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("revenue")).drop("visit")
+    day = F.floor(F.col("event_timestamp") / (24 * HOUR_MICROS)).alias("day")
+    parts = events.groupBy("user_id", day, F.session_window("at", f"{VISIT_GAP_SECONDS} seconds")).agg(
+        F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end"), F.count("*").alias("events"),
+        F.min_by("traffic_source", "at").alias("source"),
+        F.count_if(F.col("event_name") == "finalize").alias("purchases"), F.sum("usd").alias("usd"))
+    own = Window.partitionBy("user_id").orderBy("start")
+    apart = F.col("start") - F.lag("end").over(own) > VISIT_GAP_SECONDS * 1_000_000
+    numbered = parts.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("visit", F.sum("opens").over(own))
+    return numbered.groupBy("user_id", "visit").agg(
+        micros_to_ts(F.min("start")).alias("session_start"), micros_to_ts(F.max("end")).alias("session_end"),
+        F.sum("events").alias("events"), F.min_by("source", "start").alias("entry_source"),
+        F.sum("purchases").alias("purchases"), F.coalesce(F.sum("usd"), F.lit(0.0)).alias("revenue")).drop("visit")
 
 
 VISITS_SQL = """
@@ -39,6 +54,133 @@ FROM numbered GROUP BY user_id, visit
 """
 
 
+def _first_after(events: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per user, the earliest of ``events`` strictly after the time ``at`` in ``reached``.
+
+    Later hours are compared by their first event only; single events are
+    joined only within the hour of ``at``, so a busy user is spread over hours.
+    """
+    hour = lambda t: F.floor(F.col(t) / HOUR_MICROS)
+    events = events.withColumn("hour", hour("at"))
+    since = reached.select("user_id", F.col("at").alias("since"), hour("at").alias("hour"))
+    hours = events.groupBy("user_id", "hour").agg(F.min("at").alias("at"))
+    later = hours.join(since.withColumnRenamed("hour", "since_hour"), "user_id").where("hour > since_hour")
+    same = events.join(since, ["user_id", "hour"]).where("at > since")
+    return later.select("user_id", "at").union(same.select("user_id", "at")).groupBy("user_id").agg(F.min("at").alias("at"))
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users get from viewing a product to buying, step by step, for each source that first brought them.
+
+    Taking the earliest possible event for every step reaches the most steps,
+    so one time per user and step is enough.  These are stored between steps.
+    """
+    work = new_work_dir(spark, "funnel")
+    events = tables.read(spark, data_dir, "shop_events").select(
+        "user_id", "event_name", "traffic_source", F.col("event_timestamp").alias("at"))
+    reached = None
+    for step, name in enumerate(FUNNEL, 1):
+        named = events.where(F.col("event_name") == name).select("user_id", "at")
+        found = named.groupBy("user_id").agg(F.min("at").alias("at")) if reached is None else _first_after(named, reached)
+        found.write.parquet(f"{work}/step={step}")
+        reached = spark.read.schema("user_id string, at long").parquet(f"{work}/step={step}")
+    steps = spark.read.schema("user_id string, at long, step int").parquet(work).groupBy("user_id").agg(F.max("step").alias("steps"))
+    first = events.groupBy("user_id").agg(F.min_by("traffic_source", "at").alias("traffic_source"))
+    counts = first.join(steps, "user_id", "left").groupBy("traffic_source").agg(
+        *[F.count_if(F.col("steps") >= n).alias(f"users_{n}") for n in range(1, len(FUNNEL) + 1)])
+    row = F.explode(F.array(*[F.struct(F.lit(n).alias("step"), F.lit(name).alias("event_name"), F.col(f"users_{n}").alias("users"))
+                              for n, name in enumerate(FUNNEL, 1)])).alias("row")
+    return counts.select("traffic_source", "users_1", row).select(
+        "traffic_source", "row.*", F.try_divide("row.users", "users_1").alias("share"))
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH f AS (SELECT user_id, arg_min(coalesce(traffic_source, chr(0)), event_timestamp) AS source FROM shop_events GROUP BY 1),
+a AS (SELECT user_id, min(event_timestamp) AS t FROM shop_events WHERE event_name = 'product_view' GROUP BY 1),
+b AS (SELECT user_id, min(event_timestamp) AS t FROM shop_events JOIN a USING (user_id)
+      WHERE event_name = 'add_item' AND event_timestamp > t GROUP BY 1),
+c AS (SELECT user_id, min(event_timestamp) AS t FROM shop_events JOIN b USING (user_id)
+      WHERE event_name = 'checkout' AND event_timestamp > t GROUP BY 1),
+d AS (SELECT user_id, min(event_timestamp) AS t FROM shop_events JOIN c USING (user_id)
+      WHERE event_name = 'finalize' AND event_timestamp > t GROUP BY 1),
+n AS (SELECT nullif(source, chr(0)) AS traffic_source, count(a.t) AS n1, count(b.t) AS n2, count(c.t) AS n3, count(d.t) AS n4
+      FROM f LEFT JOIN a USING (user_id) LEFT JOIN b USING (user_id) LEFT JOIN c USING (user_id) LEFT JOIN d USING (user_id) GROUP BY 1)
+SELECT traffic_source, s.step, s.event_name, s.users, s.users / nullif(n1, 0) AS share FROM (SELECT traffic_source, n1, unnest([
+  {'step': 1, 'event_name': 'product_view', 'users': n1}, {'step': 2, 'event_name': 'add_item', 'users': n2},
+  {'step': 3, 'event_name': 'checkout', 'users': n3}, {'step': 4, 'event_name': 'finalize', 'users': n4}]) AS s FROM n)
+"""
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first came in a given week are active in each later week.
+
+    A user's first time is the earliest of their events and of their recorded
+    first touches.  Weeks start on Monday, UTC.
+    """
+    monday = lambda t: F.date_from_unix_date((F.floor((F.floor(t / (24 * HOUR_MICROS)) + 3) / 7) * 7 - 3).cast("int"))
+    at = F.col("event_timestamp")
+    weeks = tables.read(spark, data_dir, "shop_events").groupBy("user_id", monday(at).alias("week")).agg(
+        F.min(F.least(at, "user_first_touch_timestamp")).alias("first"))
+    users = weeks.groupBy("user_id").agg(monday(F.min("first")).alias("cohort_week"))
+    active = weeks.join(users, "user_id").groupBy("cohort_week", "week").agg(F.count("*").alias("users"))
+    span = weeks.agg(F.min("week").alias("start"), F.max("week").alias("end"))
+    every = F.sequence(F.greatest("cohort_week", span.select("start").scalar()), span.select("end").scalar(), F.expr("INTERVAL 7 DAYS"))
+    cohorts = users.groupBy("cohort_week").agg(F.count("*").alias("cohort_users")).withColumn("week", F.explode(every))
+    return cohorts.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"), "cohort_users",
+        F.coalesce("users", F.lit(0)).alias("users"), (F.coalesce("users", F.lit(0)) / F.col("cohort_users")).alias("share"))
+
+
+WEEKLY_RETENTION_SQL = """
+WITH e AS (SELECT user_id, date_trunc('week', make_timestamp(event_timestamp))::DATE AS week,
+                  least(event_timestamp, user_first_touch_timestamp) AS first FROM shop_events),
+u AS (SELECT user_id, date_trunc('week', make_timestamp(min(first)))::DATE AS cohort_week FROM e GROUP BY 1),
+w AS (SELECT DISTINCT unnest(generate_series((SELECT min(week) FROM e), (SELECT max(week) FROM e), INTERVAL 7 DAY))::DATE AS week),
+c AS (SELECT cohort_week, count(*) AS cohort_users FROM u GROUP BY 1),
+a AS (SELECT cohort_week, week, count(DISTINCT user_id) AS users FROM e JOIN u USING (user_id) GROUP BY 1, 2)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INT) AS weeks_later, cohort_users, coalesce(users, 0) AS users,
+       coalesce(users, 0) / cohort_users AS share
+FROM c JOIN w ON w.week >= c.cohort_week LEFT JOIN a ON a.cohort_week = c.cohort_week AND a.week = w.week
+"""
+
+
+def bought_together(orders: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance.
+
+    Pairs are made within each order's row from its distinct products.
+    """
+    baskets = orders.dropDuplicates(["order_id"]).select(
+        F.sort_array(F.array_distinct(F.filter("items.item_id", lambda i: i.isNotNull()))).alias("products"))
+    # Every order also counts once under a null product, which gives the number of all orders.
+    holding = baskets.select(F.explode(F.array_append(F.coalesce("products", F.array().cast("array<string>")), F.lit(None))).alias("item")) \
+        .groupBy("item").agg(F.count("*").alias("n"))
+    total = holding.where("item is null").select("n").scalar()
+    pairs = baskets.select("products", F.posexplode("products").alias("at", "item_a")).select(
+        "item_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("item_b")) \
+        .groupBy("item_a", "item_b").agg(F.count("*").alias("orders"))
+    count = lambda side: holding.where("item is not null").select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}"))
+    return pairs.join(count("a"), "item_a").join(count("b"), "item_b").select(
+        "item_a", "item_b", "orders", (F.col("orders") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("orders") / F.col("n_b")).alias("confidence_ba"),
+        (F.col("orders") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than by chance."""
+    return bought_together(tables.read(spark, data_dir, "shop_orders"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, items FROM shop_orders),
+i AS (SELECT DISTINCT order_id, item FROM (SELECT order_id, unnest(items).item_id AS item FROM o) WHERE item IS NOT NULL),
+n AS (SELECT item, count(*) AS n FROM i GROUP BY 1),
+p AS (SELECT a.item AS item_a, b.item AS item_b, count(*) AS orders FROM i a JOIN i b ON a.order_id = b.order_id AND a.item < b.item GROUP BY 1, 2)
+SELECT item_a, item_b, orders, orders / a.n AS confidence_ab, orders / b.n AS confidence_ba,
+       orders * (SELECT count(*) FROM o) / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.item = item_a JOIN n b ON b.item = item_b
+"""
+
+
 def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, time span and items of each buyer, spellings of an email taken together."""
     buyer = F.lower(F.trim("email")).alias("buyer_email")
@@ -73,8 +215,9 @@ def order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its present status and all valid statuses it went through, in time order."""
     orders = tables.read(spark, data_dir, "store_orders").where("order_id is not null").dropDuplicates(["order_id"])
     seconds = F.col("status_timestamp").try_cast("decimal(38,18)")
-    steps = (tables.read(spark, data_dir, "order_status").where(seconds > VALID_STATUS_AFTER)
-             .select(F.col("order_id").try_cast("bigint").alias("order_id"),
+    whole = F.col("order_id").try_cast("decimal(38,9)")  # "12.0" is order 12
+    steps = (tables.read(spark, data_dir, "order_status").where((seconds > VALID_STATUS_AFTER) & (whole == F.floor(whole)))
+             .select(whole.cast("bigint").alias("order_id"),
                      F.struct(F.timestamp_micros((seconds * 1_000_000).cast("long")).alias("at"),
                               F.col("order_status").alias("status")).alias("step"))
              .groupBy("order_id").agg(F.sort_array(F.collect_set("step")).alias("steps")))

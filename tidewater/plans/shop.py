@@ -9,6 +9,8 @@ from tidewater.functions import (
     email_domain, micros_to_ts, truncate_cents, utc_date_from_micros, utc_format,
 )
 from tidewater.operators import cleaning, mutate
+from tidewater.session import new_work_dir
+from tidewater.sources import tables as store
 
 # Event names of the clickstream, in the column order of the per-user event pivot.
 EVENT_NAMES = [
@@ -135,9 +137,11 @@ SELECT traffic_source, round(total_rev, 2) AS total_rev, round(avg_rev, 2) AS av
 """
 
 
-def revenue_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_source_daily(spark: SparkSession, data_dir: str, table: str = "revenue_by_source_daily") -> DataFrame:
     """Daily purchase report per traffic source: revenue, purchases, distinct buyers.
 
+    Each run writes the whole report anew and moves the name ``table`` to it.
+
     Re-delivered copies are removed first: rows equal in (user_id,
     event_timestamp) are copies, so deduplicating the four needed columns
     equals deduplicating whole rows while shuffling far less.
@@ -154,10 +158,11 @@ def revenue_by_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  .groupBy(utc_date_from_micros("event_timestamp").alias("purchase_date"),
                           "traffic_source", "user_id")
                  .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("n")))
-    return (per_buyer.groupBy("purchase_date", "traffic_source")
-            .agg(F.sum("revenue").alias("total_revenue"), F.sum("n").alias("purchases"),
-                 F.count("user_id").alias("buyers"))
-            .withColumn("avg_revenue", F.col("total_revenue") / F.col("purchases")))
+    report = (per_buyer.groupBy("purchase_date", "traffic_source")
+              .agg(F.sum("revenue").alias("total_revenue"), F.sum("n").alias("purchases"),
+                   F.count("user_id").alias("buyers"))
+              .withColumn("avg_revenue", F.col("total_revenue") / F.col("purchases")))
+    return store.replace_table(spark, table, report, new_work_dir(spark, "revenue-by-source"))
 
 
 REVENUE_BY_SOURCE_DAILY_SQL = """

@@ -7,6 +7,7 @@ table read back, so the result reflects what is actually stored.
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -49,7 +50,7 @@ def merge_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         matched=[mutate.WhenMatched(
             "update", condition=lambda t, s: t("email").isNull() & s("email").isNotNull(),
             set={"email": lambda t, s: s("email"), "updated": lambda t, s: s("updated")})],
-        not_matched=[mutate.WhenNotMatched()])
+        not_matched=[mutate.WhenNotMatched()], check_conflicts=False)  # one row per user
 
 
 _USER_SIDE = """(SELECT * FROM u WHERE {cond} QUALIFY row_number() OVER (PARTITION BY user_id
@@ -87,7 +88,8 @@ def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         matched=[
             mutate.WhenMatched("update", condition=lambda t, s: s("operation") == "UPDATE"),
             mutate.WhenMatched("delete", condition=lambda t, s: s("operation") == "DELETE")],
-        not_matched=[mutate.WhenNotMatched(condition=lambda t, s: s("operation") == "INSERT")])
+        not_matched=[mutate.WhenNotMatched(condition=lambda t, s: s("operation") == "INSERT")],
+        check_conflicts=False)  # one row per customer
     return merged.select("customer_id", "name", "email", "address", "city", "state",
                          "zip_code", "timestamp")
 
@@ -393,6 +395,20 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("name").isin(*added).alias("added"))
 
 
+def contacts_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a contact table from new customers by column position; a batch with too few columns is refused."""
+    path = f"{new_work_dir(spark, 'contacts')}/contacts"
+    contacts = store.TableWithRules(spark, path, StructType.fromDDL("name string, address string, contact string"))
+    new = tables.read(spark, data_dir, "customer_cdc").where("operation = 'INSERT'")
+    contacts.append(mutate.by_position(new.select("name", "address", "email"), contacts.schema))
+    with contextlib.suppress(mutate.SchemaMismatch):
+        contacts.append(mutate.by_position(new.select("name", "address"), contacts.schema))
+    return contacts.read()
+
+
+CONTACTS_BY_POSITION_SQL = "SELECT name, address, email AS contact FROM customer_cdc WHERE operation = 'INSERT'"
+
+
 # ---------------------------------------------------------------- managed and external tables
 
 def managed_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:

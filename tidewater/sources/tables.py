@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tidewater import fs
 from tidewater.operators import mutate
+from tidewater.session import new_work_dir
 
 
 def write(df: DataFrame, path: str, mode: str = "overwrite",
@@ -38,6 +39,41 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     write(df, path, partition_by=partition_by, partitionOverwriteMode="dynamic")
 
 
+def read_merged(spark: SparkSession, path: str, partition_by: str) -> DataFrame:
+    """A table kept by ``merge_partitions``; an emptied partition holds one row of nulls, which is hidden."""
+    rows = spark.read.parquet(path)
+    return rows.na.drop("all", subset=[c for c in rows.columns if c != partition_by])
+
+
+def merge_partitions(spark: SparkSession, path: str, source: DataFrame, on: Sequence[str], partition_by: str,
+                     matched: Sequence[mutate.WhenMatched], not_matched: Sequence[mutate.WhenNotMatched] = ()) -> list:
+    """Merge ``source`` into a stored table, rewriting only the partitions it can change.
+
+    Those are the partitions that hold a matched key and those that ``source``
+    names.  They are found from the key columns alone; only they are joined and
+    replaced, and all other files stay as they are.  A row may move to the
+    partition that its source row names.  The new rows are complete before any
+    partition is replaced, so a failed merge leaves the table as it was.
+    ``source`` has one row per key.  Returns the replaced partitions' values.
+    """
+    target = read_merged(spark, path, partition_by)
+    held = source.select(*on, F.col(partition_by).alias("__new")).join(
+        target.select(*on, F.col(partition_by).alias("__old")), list(on), "left")
+    places = F.array("__old", "__new") if not_matched else F.when(F.col("__old").isNotNull(), F.array("__old", "__new"))
+    touched = {r[0] for r in held.select(F.explode(places).alias("place")).where("place is not null").distinct().collect()}
+    changing = target.where(F.col(partition_by).isin(*touched))
+    ready = f"{new_work_dir(spark, 'merged')}/rows"
+    mutate.merge(changing, source.select(*target.columns), on, matched, not_matched, check_conflicts=False).write.parquet(ready)
+    merged = spark.read.schema(target.schema).parquet(ready)
+    filled = {r[0] for r in merged.select(partition_by).distinct().collect()}
+    if not filled <= touched:
+        raise ValueError(f"rows would move to partitions that the source does not name: {filled - touched}")
+    empty = spark.createDataFrame([(place,) for place in touched - filled], target.select(partition_by).schema)
+    overwrite_partitions(merged.unionByName(empty, allowMissingColumns=True), path, [partition_by])
+    fs.delete(spark, ready)
+    return sorted(touched)
+
+
 def publish(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Make ``name`` stand for the Parquet folder ``location``.
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.work import bound_batches, map_rows
+from tidewater.llm.work import bound_batches, map_rows, overlap_test
 
 #: Strict kinds first, in report order; then the kinds of the judged proposals.
 KINDS = ("email", "ip", "card", "phone", "hidden_email", "local_phone")
@@ -195,7 +195,8 @@ def find_spans(text: str | None, judge: tuple[BoostedTrees, float]) -> tuple[lis
     """(strict spans, all spans) of a whole text, by start and kind; a null text has none."""
     text = text or ""
     strict, (trees, threshold) = strict_spans(text), judge
-    extra = [s for s in proposals(text) if not any(s[0] < b[2] and b[0] < s[2] for b in strict)
+    known = overlap_test([(a, b) for a, _, b in strict])
+    extra = [s for s in proposals(text) if not known(s[0], s[2])
              and trees.score(features(text, s)) >= threshold]
     return strict, sorted(strict + extra)
 

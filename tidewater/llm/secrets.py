@@ -4,7 +4,8 @@ A candidate is a long token near a word such as ``key`` or ``auth``.  The text
 before it is compressed with and without the candidate, by a compressor primed
 with common code and identifiers.  Names and paths add few bytes because they
 repeat what the dictionary or the surrounding text holds; a random key adds
-about as many bytes as it carries information, and is reported.
+about as many bytes as it carries information, and is reported.  A private key
+in PEM form is measured as a whole and reported line by line.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 import zstandard
 from pyspark.sql import DataFrame
 
-from tidewater.llm.work import map_rows
+from tidewater.llm.work import map_rows, overlap_test
 
 #: Strict kinds in report order, then the kind of the measured strings.
 KINDS = ("assign", "access", "hex", "novel")
@@ -29,6 +30,9 @@ HEX = re.compile(r"[0-9a-f](?<![0-9a-f]{2})[0-9a-f]{31,}+")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{18,}+={0,2}+")
 CANDIDATE_CHARS = 20
 SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|bearer|credential|private|signature|session|cookie|salt", re.I | re.A)
+#: A private key's heading and all that follows up to the next double hyphen.
+PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----((?:[^-]|-(?!-))*+)")
+PEM_LINE = re.compile(r"^[\x20\t]*([A-Za-z0-9+/]+={0,2})[\x20\t\r]*$", re.M)
 CONTEXT_CHARS = 64
 SURROUNDING_CHARS = 512
 #: Bytes that each character must add; random base-64 text carries 0.75, random hexadecimal 0.5.
@@ -73,14 +77,27 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def private_key_spans(text: str, novelty: Novelty) -> list[Span]:
+    """Every line of each private key in PEM form whose body can't be compressed."""
+    found = []
+    for block in PEM.finditer(text):
+        lines = [m.span(1) for m in PEM_LINE.finditer(text, *block.span(1))]
+        body = "".join(text[a:b] for a, b in lines)
+        if len(body) >= CANDIDATE_CHARS and novelty(text[block.start():block.start(1)], body) >= NOVEL_BYTES:
+            found += [(a, 3, b) for a, b in lines]
+    return found
+
+
 def novel_spans(text: str, strict: list[Span], novelty: Novelty) -> list[Span]:
     """Incompressible tokens in a sensitive context that no strict span overlaps."""
-    found = []
+    strictly = overlap_test([(a, b) for a, _, b in strict])
+    found = [s for s in private_key_spans(text, novelty) if not strictly(s[0], s[2])]
+    known = overlap_test([(a, b) for a, _, b in found])
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         if end - start < CANDIDATE_CHARS or not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
             continue
-        if any(start < b[2] and b[0] < end for b in strict):
+        if strictly(start, end) or known(start, end):
             continue
         if SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start) and (
                 novelty(text[max(0, start - SURROUNDING_CHARS):start], m[0]) >= NOVEL_BYTES):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +57,13 @@ def same_row(a: DataFrame, b: DataFrame, key: str = "text_key") -> Column:
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a[key] == b["text_key"])
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name`` with as many underscores before it as it takes to differ from all ``taken`` names, in any case."""
+    while name.lower() in {t.lower() for t in taken}:
+        name = f"_{name}"
+    return name
+
+
 def keep_one(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``docs`` with one row left of each group described by ``members``.
 
@@ -62,17 +71,33 @@ def keep_one(docs: DataFrame, members: DataFrame) -> DataFrame:
     groups; rows it does not name stay.  A keeper that was delivered several
     times stays once.
     """
-    keyed = docs.withColumn("__text_key", text_key(docs["text"]))
+    key = free_name("text_key", docs.columns)
+    keyed = docs.withColumn(key, text_key(docs["text"]))
     losers = members.where(~F.col("keeper"))
-    left = keyed.join(losers, same_row(keyed, losers, "__text_key"), "left_anti")
+    left = keyed.join(losers, same_row(keyed, losers, key), "left_anti")
     repeated = members.where("keeper and repeats > 1")
     if not repeated.isEmpty():
-        match = same_row(left, repeated, "__text_key")
-        once = left.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "__text_key"])
+        match = same_row(left, repeated, key)
+        once = left.join(repeated, match, "left_semi").dropDuplicates(["doc_id", key])
         left = left.join(repeated, match, "left_anti").unionByName(once)
     return left.select(*[left[c] for c in docs.columns])
 
 
+def overlap_test(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a range (start, end) overlaps any of ``spans``, which are sorted by start.
+
+    Of the spans that start before the range's end, only the furthest end
+    matters, so each test is one binary search.
+    """
+    starts, reach = [s for s, _ in spans], list(accumulate((e for _, e in spans), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Limit Arrow batches by size, so that very long texts fit in memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

@@ -10,8 +10,9 @@ import xxhash
 from tidewater.llm import exact_dedup, neighbours, simhash
 from tidewater.llm.components import connected_components
 from tidewater.llm.simhash import close_pairs
+from tidewater.llm.work import staged
 
-DOCS = "doc_id long, text string, lang string, keeper boolean"  # 'keeper' clashes with an internal name
+DOCS = "doc_id long, text string, text_key string, keeper boolean"  # the last two clash with internal names
 TEXTS = [
     (5, "one two  three\nfour", "en", True), (2, "one two three four", None, None), (9, "other text here", "de", False),
     (7, None, "en", True), (3, "", "en", True), (4, "one two three four", "fr", True), (4, "one two three four", "fr", True),
@@ -135,7 +136,7 @@ def test_audit_goes_on_until_it_has_seen_rare_links(spark):
     vectors = rng.standard_normal((6000, 32))
     vectors[:150] = vectors[150:300] + 0.01 * rng.standard_normal((150, 32))
     rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
-    nodes = neighbours.distinct_vectors(rows).localCheckpoint()
+    nodes = staged(neighbours.distinct_vectors(rows), "test-vectors")
     assert neighbours.audited_links(nodes, 0.93).select("a").distinct().count() >= neighbours.AUDITED
 
 

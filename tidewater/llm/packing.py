@@ -2,14 +2,16 @@
 
 A document's ids are cut into pieces.  A piece of class k is at most 1/k of a
 sequence long, so k of them always fit into one.  Cuts are placed where a
-piece fills its class exactly; only a short tail leaves a gap.  Every task
-fills the bins of each class on its own, with no exchange between tasks.  What
+piece fills its class exactly; only a short tail leaves a gap, which the start
+of a following document fills.  Every task fills the bins of each class on its
+own, with no exchange between tasks.  What
 remains in unfinished bins at a task's end is joined, cut into full sequences
 and then into sequences whose lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewater.llm.alignment import byte_characters
 from tidewater.llm.work import bound_batches
 
 CAPACITY = 2048
@@ -32,6 +35,10 @@ EXACT_CLASSES = 8
 CACHED_WORDS = 500_000
 #: Characters of text whose new words are encoded together.
 GROUP_CHARS = 500_000
+#: Share of a sequence up to which a gap is left as padding.
+SMALL_GAP = 1 / 200
+#: Ends a word where words are encoded together; words of letters below the limit never hold it.
+WORD_END, PLAIN_BELOW = "\x01", "\u0250"
 ID_BYTES = 4
 MARKS = ".,;:!?|)\"*#$%&"
 
@@ -53,6 +60,26 @@ class WordEncoder:
         self.closes = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.closes[[i for piece, i in self.tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.plain = self._plain_encoder(json.loads(definition)["model"], suffix) if suffix else None
+
+    @staticmethod
+    def _plain_encoder(model: dict, suffix: str):
+        """The same vocabulary as byte ranks, for plain words, or None if its ids don't follow its merges.
+
+        The mark that ends each word stands for the vocabulary's word-end suffix.
+        """
+        from tiktoken import Encoding
+
+        vocabulary, letters = model["vocab"], byte_characters()
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(set(merged)):
+            return None
+        ranks = {}
+        for piece, i in vocabulary.items():
+            core = piece.removesuffix(suffix)
+            if all(c in letters for c in core):
+                ranks[bytes(map(letters.__getitem__, core)) + (WORD_END.encode() if core != piece else b"")] = i
+        return Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; new words are learned for many texts at once."""
@@ -68,9 +95,10 @@ class WordEncoder:
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         # A text with these characters, which are white space to Python only, is encoded as it is.
         split = [None if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = set().union(*[w for w in split if w]).difference(self.known)
+        here = set().union(*[w for w in split if w])
+        if len(self.known) > CACHED_WORDS:  # keep the words in use, which are mostly the frequent ones
+            self.known = {w: self.known[w] for w in here.intersection(self.known)}
+        new = here.difference(self.known)
         if new:
             self._learn(new)
         find = self.known.__getitem__
@@ -92,8 +120,14 @@ class WordEncoder:
                 odd.append(word)
         cores = list({low for _, low, _ in parts}.difference(known))
         odd += {tail for _, _, tail in parts}.difference(known)
-        if cores:
-            together = self.tokenizer.encode_batch_fast([" ".join(cores)], add_special_tokens=False)[0].ids
+        plain = [c for c in cores if self.plain and max(c) < PLAIN_BELOW]
+        for cores in (plain, [c for c in cores if not self.plain or max(c) >= PLAIN_BELOW]):
+            if not cores:
+                continue
+            if cores is plain:
+                together = self.plain.encode_ordinary(WORD_END.join(cores) + WORD_END)
+            else:
+                together = self.tokenizer.encode_batch_fast([" ".join(cores)], add_special_tokens=False)[0].ids
             ids = np.array(together, "<u4")
             cuts = [0, *((np.flatnonzero(self.closes[ids]) + 1) * ID_BYTES).tolist()]
             ids = ids.tobytes()
@@ -131,16 +165,31 @@ class Packer:
     def __init__(self, first_id: int, capacity: int = CAPACITY) -> None:
         self.next_id, self.capacity = first_id, capacity
         self.bins: dict[int, list[tuple]] = defaultdict(list)
+        self.gaps: list[tuple[list[tuple], int]] = []  # full bins and the room left in them
         self.rows: list[tuple] = []
 
     def add(self, doc_id: object, ids: bytes) -> None:
         total, start = len(ids) // ID_BYTES, 0
-        for n in piece_lengths(total, self.capacity):
+        piece = lambda n: (doc_id, start, total, ids[start * ID_BYTES:(start + n) * ID_BYTES])
+        while self.gaps and start < total:
+            pieces, room = self.gaps.pop()
+            n = min(room, total - start)
+            pieces.append(piece(n))
+            start += n
+            self._fill_or_close(pieces, room - n)
+        for n in piece_lengths(total - start, self.capacity):
             k = self.capacity // n
-            self.bins[k].append((doc_id, start, total, ids[start * ID_BYTES:(start + n) * ID_BYTES]))
+            self.bins[k].append(piece(n))
             start += n
             if len(self.bins[k]) == k:
-                self._close(self.bins.pop(k))
+                pieces = self.bins.pop(k)
+                self._fill_or_close(pieces, self.capacity - sum(len(p[3]) for p in pieces) // ID_BYTES)
+
+    def _fill_or_close(self, pieces: list[tuple], room: int) -> None:
+        if room > self.capacity * SMALL_GAP:
+            self.gaps.append((pieces, room))
+        else:
+            self._close(pieces)
 
     def _close(self, pieces: list[tuple]) -> None:
         offset = 0
@@ -152,7 +201,8 @@ class Packer:
 
     def finish(self) -> None:
         """Join what unfinished bins hold and cut it into sequences without padding."""
-        waiting = [p for k in sorted(self.bins) for p in self.bins[k]][::-1]
+        waiting = [p for k in sorted(self.bins) for p in self.bins[k]]
+        waiting = (waiting + [p for pieces, _ in self.gaps for p in pieces])[::-1]
         left = sum(len(p[3]) for p in waiting) // ID_BYTES
         while left:
             room = self.capacity if left >= self.capacity else 1 << (left.bit_length() - 1)
@@ -167,6 +217,7 @@ class Packer:
                 room -= n
             self._close(pieces)
         self.bins.clear()
+        self.gaps.clear()
 
     def take(self) -> list[tuple]:
         rows, self.rows = self.rows, []

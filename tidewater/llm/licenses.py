@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tidewater.llm.license_texts import LICENSES, MENTIONS, NOTICES
 from tidewater.llm.work import map_rows
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -22,22 +23,8 @@ LOWER = str.maketrans({c: c + 32 for c in range(65, 91)})
 #: Short phrases whose places are counted, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Wording of common licences in the markup above, by label.
-TEMPLATES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-           "[[and associated documentation files]] [[the software]] to deal in the software without restriction",
-    "apache-2.0": "licensed under the apache license version 2 0 [[the license]] you may not use this file "
-                  "except in compliance with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee "
-           "is hereby granted",
-    "gpl-notice": "{{6}} is free software you can redistribute it and or modify it under the terms of the gnu "
-                  "[[lesser]] [[affero]] general public license",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-notice": "this work is licensed under [[a]] [[the]] creative commons attribution {{6}} license",
-    "copyright": "copyright [[c]] {{8}} all rights reserved",
-}
+#: Whole licenses, notices and mentions in the markup above, by label.
+TEMPLATES = LICENSES | NOTICES | MENTIONS
 
 
 def words_of(text: str | None) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck_for
 from tidewater import tables
 from tidewater.plans import customers as c
+from tidewater.streaming import incremental as inc
 
 CASES = [
     (c.customer_rule_counts, c.CUSTOMER_RULE_COUNTS_SQL),
@@ -92,17 +93,28 @@ def test_folding_changes_keeps_the_answer(spark, sf_small):
     current = c.current_customers(spark, paths)
     assert current.exceptAll(batch).count() == 0 and batch.exceptAll(current).count() == 0
     # The view reads the newest fold alone: one row per customer, no batch after it.
-    newest = c._change_rows(spark, paths)
+    newest = inc.unfolded_rows(spark, paths.table("customers_changes"))
     assert newest.count() == newest.select("customer_id").distinct().count()
 
 
 def test_observed_rule_counts_match_the_feed(spark, sf_small):
     paths = c.Paths(tempfile.mkdtemp(prefix="status-metrics-"))
     c.run_status_pipeline(spark, sf_small, paths)
-    from tidewater.streaming import incremental as inc
     got = inc.read_metrics(spark, paths.metrics("status_silver")).first()
     status = tables.read(spark, sf_small, "order_status")
     ok = F.coalesce(F.col("status_timestamp").try_cast("decimal(38,18)") > 1640995200, F.lit(False))
     assert got.rule == "valid_timestamp"
     assert got.passed_records == status.where(ok).count()
     assert got.failed_records == status.where(~ok).count()
+
+
+def test_later_runs_read_one_row_a_group_and_the_new_batches(spark, tmp_path):
+    sink = str(tmp_path / "groups")
+    for batch, rows in enumerate([[(1, 5), (2, 6)], [(1, 7)], [(3, 8)]]):
+        inc.write_batch(spark.createDataFrame(rows, "k int, v int"), sink, batch)
+        if batch != 1:
+            inc.latest_groups(spark, sink, ["k"])
+    assert sorted(map(tuple, inc.latest_groups(spark, sink, ["k"]).collect())) == [(1, 7), (2, 6), (3, 8)]
+    assert inc.unfolded_rows(spark, sink).count() == 3
+    inc.write_batch(spark.createDataFrame([(2, 99)], "k int, v int"), sink, 0)  # an old batch is not looked at again
+    assert sorted(map(tuple, inc.latest_groups(spark, sink, ["k"]).collect())) == [(1, 7), (2, 6), (3, 8)]

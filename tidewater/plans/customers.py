@@ -95,7 +95,8 @@ def run_customer_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
     Bronze keeps raw rows with provenance and fails the update before any
     write when a row has no customer id.  Silver counts every rule, drops
     rows failing the drop rules and appends each batch's winning change per
-    key, with its numeric sequence and delete marker, to a change table.
+    key, with its numeric sequence and delete marker, to a change table,
+    which each run folds into one row per key.
     """
     raw = tables.read_stream(spark, data_dir, "customer_cdc", max_files_per_trigger)
     bronze = inc.with_provenance(raw, load_time)
@@ -112,27 +113,11 @@ def run_customer_pipeline(spark: SparkSession, data_dir: str, paths: Paths,
                   paths.table("customers_changes"), paths.checkpoint("customers_changes"),
                   rules=CUSTOMER_RULES, metrics=paths.metrics("customers_silver"),
                   transform=winners)
+    fold_customer_changes(spark, paths)
 
 
-def _fold_marker(paths: Paths) -> str:
-    return f"{paths.table('customers_folded')}/_folded_through"
-
-
-def _folded_dir(paths: Paths, batch: int) -> str:
-    return f"{paths.table('customers_folded')}/through={batch}"
-
-
-def _change_rows(spark: SparkSession, paths: Paths, upto: int | None = None) -> DataFrame:
-    """Winning changes still to consider: the last fold plus the batches written after it."""
-    changes = spark.read.parquet(paths.table("customers_changes"))
-    if upto is not None:
-        changes = changes.where(F.col(inc.BATCH_COL) <= upto)
-    through = fs.read_text(spark, _fold_marker(paths))
-    if through is None:
-        return changes.drop(inc.BATCH_COL)
-    folded = spark.read.parquet(_folded_dir(paths, int(through)))
-    newer = changes.where(F.col(inc.BATCH_COL) > int(through)).drop(inc.BATCH_COL)
-    return folded.unionByName(newer.select(*folded.columns))
+def _winning(rows: DataFrame) -> DataFrame:
+    return cdc.winners(rows, ["customer_id"])
 
 
 def fold_customer_changes(spark: SparkSession, paths: Paths) -> None:
@@ -140,23 +125,14 @@ def fold_customer_changes(spark: SparkSession, paths: Paths) -> None:
 
     Afterwards the current view reads one row per customer plus the batches
     written since, instead of every change ever stored; late changes still
-    resolve against the kept sequence numbers and delete markers.  The
-    previous fold is no longer read, and is left for the table's owner.
+    resolve against the kept sequence numbers and delete markers.
     """
-    last = spark.read.parquet(paths.table("customers_changes")).agg(
-        F.max(inc.BATCH_COL)).first()[0]
-    previous = fs.read_text(spark, _fold_marker(paths))
-    if last is None or (previous is not None and int(previous) >= last):
-        return
-    winners = cdc.winners(_change_rows(spark, paths, upto=last), ["customer_id"])
-    winners.write.mode("overwrite").parquet(_folded_dir(paths, last))
-    fs.write_text(spark, _fold_marker(paths), str(last))
+    inc.fold(spark, paths.table("customers_changes"), _winning)
 
 
 def current_customers(spark: SparkSession, paths: Paths) -> DataFrame:
     """The current customer table: winners over all batches, deletes hidden."""
-    return cdc.current(cdc.winners(_change_rows(spark, paths), ["customer_id"])).select(
-        *CUSTOMER_COLUMNS)
+    return cdc.current(_winning(inc.unfolded_rows(spark, paths.table("customers_changes")))).select(*CUSTOMER_COLUMNS)
 
 
 def customers_silver(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from tidewater import fs
+from tidewater.operators.cleaning import dedup_latest
 from tidewater.streaming.quality import (
     FAIL, Expectation, check_fail_rules, counts_rows, keep_passing, rule_aggregates, rule_counts,
 )
@@ -152,10 +153,37 @@ def run_aggregate_stage(aggregated: DataFrame, sink: str, checkpoint: str,
     return query
 
 
+def _through(spark: SparkSession, sink: str) -> int | None:
+    """The last batch that the stored fold of a stage's table covers."""
+    text = fs.read_text(spark, f"{sink}-folded/_through")
+    return None if text is None else int(text)
+
+
+def unfolded_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """What is still to combine of a stage's table: its last fold plus the batches written after it."""
+    rows, through = spark.read.parquet(sink), _through(spark, sink)
+    if through is None:
+        return rows
+    folded = spark.read.parquet(f"{sink}-folded/through={through}")
+    return folded.unionByName(rows.where(F.col(BATCH_COL) > through))
+
+
+def fold(spark: SparkSession, sink: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what ``combine`` leaves of a stage's table, so that readers need no older batch again.
+
+    ``combine`` must give the same result when it is applied again to its own
+    rows and later ones.  The previous fold is left for the table's owner.
+    """
+    last, through = spark.read.parquet(sink).agg(F.max(BATCH_COL)).first()[0], _through(spark, sink)
+    if last is not None and (through is None or last > through):
+        combine(unfolded_rows(spark, sink)).write.mode("overwrite").parquet(f"{sink}-folded/through={last}")
+        fs.write_text(spark, f"{sink}-folded/_through", str(last))
+
+
 def latest_groups(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Current value of each group of an update-mode aggregate: its row from the latest batch."""
-    from tidewater.operators.cleaning import dedup_latest
+    """Current value of each group of an update-mode aggregate: its row from the latest batch.
 
-    rows = spark.read.parquet(sink)
-    cols = [c for c in rows.columns if c != BATCH_COL]
-    return dedup_latest(rows, keys, [BATCH_COL]).select(*cols)
+    The result is stored, so the next run reads one row per group and the new batches.
+    """
+    fold(spark, sink, lambda rows: dedup_latest(rows, keys, [BATCH_COL]))
+    return dedup_latest(unfolded_rows(spark, sink), keys, [BATCH_COL]).drop(BATCH_COL)

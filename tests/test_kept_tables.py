@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck_for
 from tidewater import tables
-from tidewater.operators import cdc, masking, mutate
+from tidewater.operators import cdc, cleaning, masking, mutate
 from tidewater.operators.asof import join_latest
 from tidewater.plans import customers, health, orders, retail, shop, table_ops
 from tidewater.sources import files
@@ -20,7 +20,7 @@ from tidewater.sources import tables as store
 from tidewater.sources.intervals import IntervalTable
 
 CASES = [(customers.customer_history, customers.CUSTOMER_HISTORY_SQL), (orders.ship_to, orders.SHIP_TO_SQL),
-         (retail.unmatched_orders, retail.UNMATCHED_ORDERS_SQL), (table_ops.contacts_by_position, table_ops.CONTACTS_BY_POSITION_SQL)]
+         (retail.unmatched_orders, retail.UNMATCHED_ORDERS_SQL), (retail.similar_customers, retail.SIMILAR_CUSTOMERS_SQL), (table_ops.contacts_by_position, table_ops.CONTACTS_BY_POSITION_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -136,3 +136,15 @@ def test_patient_tokens_need_the_secret(spark, odd_dir):
     tokens = [{r.patient_token for r in found} for found in rows]
     assert tokens[0] == tokens[1] and not tokens[0] & tokens[2]
     assert {r.patient_token for r in rows[0] if r.ms_since_first == 0} == tokens[0] and min(r.ms_since_first for r in rows[0]) == 0
+
+
+def test_close_texts_equal_trying_every_edit(spark):
+    rng = random.Random(4)
+    texts = {"".join(rng.choice("abé") for _ in range(rng.randrange(5))) for _ in range(60)} | {None}  # made up for the test
+    found = {(r.a, r.b): r.edits for r in cleaning.close_texts(spark.createDataFrame([(t,) for t in texts], "t string"), "t").collect()}
+
+    def edited(t):
+        cuts = [(t[:i], t[i:]) for i in range(len(t) + 1)]
+        return {a + b[1:] for a, b in cuts if b} | {a + c + b[k:] for a, b in cuts for c in "abé" for k in (0, 1) if k <= len(b)}
+
+    assert found == {(a, b): int(a != b) for a in texts for b in texts if a and b and (a == b or b in edited(a))}

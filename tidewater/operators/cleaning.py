@@ -107,3 +107,19 @@ def drop_invalid(df: DataFrame, required: Sequence[str],
     for c in required:
         cond = cond & ~F.col(c).isin(*placeholders)
     return present.where(cond)
+
+
+def close_texts(df: DataFrame, text: str) -> DataFrame:
+    """Pairs (``a``, ``b``, ``edits``) of the distinct values of ``text`` that are at most one edit apart.
+
+    An edit inserts, removes or replaces one character.  Two such values become
+    equal when one character or none is taken out of each, so only values that
+    share such a form are compared.  Both orders of a pair are listed, and each
+    value with itself (0 edits); null and empty values are left out.
+    """
+    values = df.select(F.col(text).alias("a")).where("a != ''").distinct()
+    shorter = F.transform(F.sequence(F.lit(1), F.length("a")), lambda i: F.concat(
+        F.substring(F.col("a"), F.lit(1), i - 1), F.substring(F.col("a"), i + 1, F.length("a"))))
+    forms = values.select("a", F.explode(F.array_distinct(F.array_append(shorter, F.col("a")))).alias("form"))
+    pairs = forms.join(forms.withColumnRenamed("a", "b"), "form").select("a", "b").distinct()
+    return pairs.withColumn("edits", F.levenshtein("a", "b", 1)).where("edits >= 0")

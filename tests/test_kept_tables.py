@@ -14,12 +14,14 @@ from compare import assert_same, duck_for
 from tidewater import tables
 from tidewater.operators import cdc, cleaning, masking, mutate
 from tidewater.operators.asof import join_latest
-from tidewater.plans import customers, health, orders, retail, shop, table_ops
+from tidewater.operators.runlog import downstream
+from tidewater.plans import customers, health, orders, retail, runlog, shop, table_ops
 from tidewater.sources import files
 from tidewater.sources import tables as store
 from tidewater.sources.intervals import IntervalTable
 
 CASES = [(customers.customer_history, customers.CUSTOMER_HISTORY_SQL), (orders.ship_to, orders.SHIP_TO_SQL),
+         (runlog.stale_datasets, runlog.STALE_DATASETS_SQL),
          (retail.unmatched_orders, retail.UNMATCHED_ORDERS_SQL), (retail.similar_customers, retail.SIMILAR_CUSTOMERS_SQL), (table_ops.contacts_by_position, table_ops.CONTACTS_BY_POSITION_SQL)]
 
 
@@ -148,3 +150,10 @@ def test_close_texts_equal_trying_every_edit(spark):
         return {a + b[1:] for a, b in cuts if b} | {a + c + b[k:] for a, b in cuts for c in "abé" for k in (0, 1) if k <= len(b)}
 
     assert found == {(a, b): int(a != b) for a in texts for b in texts if a and b and (a == b or b in edited(a))}
+
+
+def test_dependent_datasets_in_a_circle_are_listed_once(spark, tmp_path):
+    edges = [("p", "a", "b"), ("p", "b", "c"), ("p", "c", "a"), ("p", "a", "c"), ("q", "c", "z")]
+    found = downstream(spark.createDataFrame(edges, "pipeline_name string, dataset string, reader string"),
+                       spark.createDataFrame([("p", "a"), ("q", "x")], "pipeline_name string, start string"), str(tmp_path / "w"))
+    assert sorted(map(tuple, found.collect())) == [("p", "a", "a", 0), ("p", "a", "b", 1), ("p", "a", "c", 1), ("q", "x", "x", 0)]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidewater.operators.asof import SPAN, join_latest
+
 EXPECTATIONS_SCHEMA = ("array<struct<name:string,dataset:string,"
                        "passed_records:bigint,failed_records:bigint>>")
 
@@ -98,3 +100,49 @@ def failed_flows(log: DataFrame) -> DataFrame:
               .agg(F.min("timestamp").alias("started_at")))
     return failed.join(starts, "update_id", "left").select(
         "pipeline_name", "update_id", "flow_name", "failed_at", "started_at")
+
+
+def readers(log: DataFrame) -> DataFrame:
+    """Which dataset (``reader``) reads which (``dataset``), by any flow definition of a pipeline."""
+    inputs = F.from_json(detail("flow_definition.input_datasets"), "array<string>")
+    return log.where(F.col("event_type") == "flow_definition").select(
+        F.col("origin.pipeline_name").alias("pipeline_name"), F.explode(inputs).alias("dataset"),
+        detail("flow_definition.output_dataset").alias("reader")).distinct()
+
+
+def downstream(edges: DataFrame, starts: DataFrame, work_dir: str) -> DataFrame:
+    """All datasets that depend on each start, with the fewest steps to them (``distance``, 0 for itself).
+
+    ``starts`` has ``pipeline_name`` and ``start``.  One join per step; every
+    step is stored below ``work_dir`` and only datasets not met before go on,
+    so circles end.
+    """
+    spark, found, step = starts.sparkSession, None, 0
+    level = starts.distinct().withColumn("dataset", F.col("start"))
+    while True:
+        path = f"{work_dir}/distance={step}"
+        level.write.parquet(path)
+        level = spark.read.schema(level.schema).parquet(path)
+        if level.isEmpty():
+            break
+        reached = level.withColumn("distance", F.lit(step))
+        found, step = reached if found is None else found.union(reached), step + 1
+        following = level.join(edges, ["pipeline_name", "dataset"]).select("pipeline_name", "start", F.col("reader").alias("dataset"))
+        level = following.distinct().join(found, level.columns, "left_anti")
+    return level.withColumn("distance", F.lit(0)) if found is None else found
+
+
+def stale_after_failures(log: DataFrame, work_dir: str) -> DataFrame:
+    """Each failed flow with every dataset it left stale, and when each was next refreshed."""
+    failures = failed_flows(log).groupBy("pipeline_name", "update_id", F.col("flow_name").alias("failed_dataset")).agg(
+        F.max("failed_at").alias("failed_at"))
+    starts = failures.select("pipeline_name", F.col("failed_dataset").alias("start"))
+    stale = downstream(readers(log), starts, work_dir).select(
+        "pipeline_name", F.col("start").alias("failed_dataset"), F.col("dataset").alias("stale_dataset"), "distance")
+    # Counting time backwards, the next refresh is the latest one before the failure.
+    left = failures.join(stale, ["pipeline_name", "failed_dataset"]).withColumn("back", -F.unix_micros("failed_at") - 1)
+    refreshed = log.where((F.col("event_type") == "flow_progress") & (detail("flow_progress.status") == "COMPLETED")).select(
+        F.col("origin.pipeline_name").alias("pipeline_name"), F.col("origin.flow_name").alias("stale_dataset"),
+        (-F.unix_micros("timestamp")).alias("back"), F.col("timestamp").alias("refreshed_at"))
+    return join_latest(left, refreshed, ["pipeline_name", "stale_dataset"], "back", name="next", span=SPAN * 1_000_000).select(
+        "pipeline_name", "update_id", "failed_dataset", "failed_at", "stale_dataset", "distance", "next.refreshed_at")

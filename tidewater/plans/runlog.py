@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater import tables
 from tidewater.functions import utc_date_of_ts
 from tidewater.operators import runlog
+from tidewater.session import new_work_dir
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +106,23 @@ FROM pipeline_events f LEFT JOIN (
 WHERE f.event_type = 'flow_progress'
   AND json_extract_string(f.details, '$.flow_progress.status') = 'FAILED'
 """
+
+
+def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset that a failed flow left stale, directly or through others, and its next refresh."""
+    return runlog.stale_after_failures(_log(spark, data_dir), new_work_dir(spark, "stale-datasets"))
+
+
+STALE_DATASETS_SQL = """
+WITH RECURSIVE f AS (SELECT origin.pipeline_name AS p, origin.update_id AS u, origin.flow_name AS d, max(timestamp) AS t FROM pipeline_events
+  WHERE event_type = 'flow_progress' AND details->>'$.flow_progress.status' = 'FAILED' GROUP BY 1, 2, 3),
+e AS (SELECT DISTINCT origin.pipeline_name AS p, details->>'$.flow_definition.output_dataset' AS reader,
+        unnest(from_json(details->'$.flow_definition.input_datasets', '["VARCHAR"]')) AS d
+      FROM pipeline_events WHERE event_type = 'flow_definition'),
+r AS (SELECT DISTINCT p, d AS start, d, 0 AS n FROM f UNION SELECT r.p, r.start, e.reader, n + 1 FROM r JOIN e ON e.p = r.p AND e.d = r.d WHERE n < 40),
+s AS (SELECT p, start, d, min(n)::INT AS n FROM r GROUP BY 1, 2, 3)
+SELECT f.p AS pipeline_name, f.u AS update_id, f.d AS failed_dataset, f.t AS failed_at, s.d AS stale_dataset, s.n AS distance,
+       (SELECT min(timestamp) FROM pipeline_events x WHERE x.event_type = 'flow_progress' AND x.details->>'$.flow_progress.status' = 'COMPLETED'
+          AND x.origin.pipeline_name = f.p AND x.origin.flow_name = s.d AND x.timestamp > f.t) AS refreshed_at
+FROM f JOIN s ON s.p = f.p AND s.start = f.d
+"""

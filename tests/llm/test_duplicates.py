@@ -153,7 +153,20 @@ def test_large_blocks_are_mixed_differently(spark):
 
 
 def test_a_group_larger_than_a_block_stays_one_component(spark):
-    vectors = made_up_group(np.random.default_rng(3), np.eye(32)[0], 1000, 0.0001)
+    vectors = made_up_group(np.random.default_rng(3), np.eye(32)[0], 20_000, 0.0001)
     found = neighbours.link_report(spark.createDataFrame(
         [(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")).collect()
-    assert {(r.n_links, r.component_id) for r in found} == {(999, 0)}
+    assert {(r.n_links, r.component_id) for r in found} == {(19_999, 0)}
+
+
+@pytest.mark.parametrize("tile", [1, 30, 1000])
+def test_links_are_counted_alike_in_tiles_of_any_size(spark, tile):
+    rng = np.random.default_rng(5)
+    vectors, copies = rng.standard_normal((90, 3)), rng.integers(1, 4, 90)
+    near = neighbours.unit(vectors) @ neighbours.unit(vectors).T >= 0.93
+    np.fill_diagonal(near, False)
+    rows = [(i, i % 2, v, int(n)) for i, (v, n) in enumerate(zip(vectors.tolist(), copies, strict=True))]
+    members = spark.createDataFrame(rows, "node long, component long, vector array<double>, copies long")
+    near &= np.arange(90)[:, None] % 2 == np.arange(90) % 2
+    found = {r.node: r.links for r in neighbours.count_links(members, 0.93, tile).collect()}
+    assert found == dict(enumerate((near @ copies).tolist()))

@@ -4,14 +4,15 @@ Every distinct vector keeps a short list of its nearest neighbours within its
 label.  Lists start from random-hyperplane blocks and improve in rounds: all
 vectors in a neighbourhood are compared with each other, and better neighbours
 enter the lists.  Pairs at or above the threshold are links, and linked vectors
-form components.  A list is too short for a vector with many links, so every
-comparison also reports which of its vectors are linked, directly or through
-others, whether or not the links enter a list.  Links are then counted over
-whole components, compared block by block.  The more blocks there are, the more
-often they are drawn afresh, so that two vectors at the threshold still meet.
-A sample of vectors is compared with all others to audit the recall; while it
-is too low, further and larger blocks follow, and a search that stays
-incomplete is an error.
+form components.  Only neighbours within twice the threshold's angle are listed:
+others cannot share a linked vector, so they lead to no link.  A list may still
+be too short for a vector with many links, so every comparison also reports
+which of its vectors are linked, directly or through others, whether or not the
+links enter a list.  Links are then counted over whole components, compared
+block by block.  The more blocks there are, the more often they are drawn
+afresh, so that two vectors at the threshold still meet.  A sample of vectors is
+compared with all others to audit the recall; while it is too low, new blocks
+follow and full lists grow, and a search that stays incomplete is an error.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from tidewater.llm.work import bound_batches, per_key, staged
 
 THRESHOLD = 0.93
 NEIGHBOURS = 8
-BLOCK = 128
-LARGEST_BLOCK = 1024
+BLOCK = 1024
+#: Vectors of a component that are compared at once when its links are counted, and rows of the score matrix held.
+TILE = 8192
+TILE_ROWS = 512
 MAX_BITS = 60
 #: Chance that two vectors at the threshold share a block of at least one table.
 MEETING = 0.99
@@ -111,12 +114,18 @@ def node_of(vectors: DataFrame):
     return F.xxhash64(vectors["label"], vectors["embedding"])
 
 
+def reach(threshold: float) -> float:
+    """The cosine at twice the threshold's angle, the furthest that two vectors linked with a third can be apart."""
+    return math.cos(min(2 * math.acos(threshold), math.pi))
+
+
 def _best(scores: np.ndarray, nodes: np.ndarray, floor: np.ndarray, keep: int) -> list[np.ndarray]:
     """The ``keep`` best others of each row, where they beat the row's floor."""
     np.fill_diagonal(scores, -2)
     keep = min(keep, len(nodes) - 1)
-    top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-    row = np.repeat(np.arange(len(nodes)), keep)
+    rows = np.flatnonzero(scores.max(axis=1) > floor)
+    top = np.argpartition(-scores[rows], keep - 1, axis=1)[:, :keep]
+    row = np.repeat(rows, keep)
     found = scores[row, top.ravel()]
     good = (found > floor[row]) & (nodes[row] != nodes[top.ravel()])
     return [nodes[row][good], nodes[top.ravel()][good], found[good]]
@@ -146,7 +155,7 @@ def _compare(group: dict[str, np.ndarray], keep: int, threshold: float) -> list[
     scores = u @ u.T
     first = _first_linked(scores >= threshold)
     tied = np.flatnonzero(first != np.arange(len(first)))
-    best = _best(scores, nodes, group.get("floor", np.full(len(nodes), -1.0)), keep)
+    best = _best(scores, nodes, group.get("floor", np.full(len(nodes), reach(threshold))), keep)
     ties = [nodes[tied], nodes[first[tied]], np.ones(len(tied))]
     return [*map(np.concatenate, zip(best, ties)), np.arange(len(best[0]) + len(tied)) >= len(best[0])]
 
@@ -157,7 +166,7 @@ def table_count(bits: int, threshold: float) -> int:
     return 1 if same >= MEETING else math.ceil(math.log(1 - MEETING) / math.log(1 - same))
 
 
-def seed_lists(nodes: DataFrame, threshold: float, attempt: int = 0, block: int = BLOCK) -> DataFrame:
+def seed_lists(nodes: DataFrame, threshold: float, attempt: int = 0, keep: int = NEIGHBOURS, block: int = BLOCK) -> DataFrame:
     """First neighbours: vectors on the same side of random hyperplanes share a block."""
     sizes = per_key(nodes, ["kind"], F.count("*").alias("n")).where("n > 1")
     bits = F.least(F.lit(MAX_BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / block)))).cast("long")
@@ -182,7 +191,7 @@ def seed_lists(nodes: DataFrame, threshold: float, attempt: int = 0, block: int
     placed = placed.select("node", F.xxhash64("kind", F.lit(attempt), "at", "side").alias("block"))
     placed = _split(staged(placed, "blocks"), "block", 2 * block).join(nodes.select("node", "vector"), "node")
     placed = placed.select("block", "chunk", "node", "vector")
-    return by_group(placed, ["block", "chunk"], lambda g: _compare(g, NEIGHBOURS, threshold), COMPARED)
+    return by_group(placed, ["block", "chunk"], lambda g: _compare(g, keep, threshold), COMPARED)
 
 
 def _split(rows: DataFrame, key: str, most: int) -> DataFrame:
@@ -195,45 +204,53 @@ def _split(rows: DataFrame, key: str, most: int) -> DataFrame:
     return rows.join(sizes, key).withColumn("chunk", F.pmod(F.xxhash64("node", key), chunks)).drop("size")
 
 
-def shortest_lists(compared: DataFrame, keep: int = NEIGHBOURS) -> DataFrame:
-    """Per node its best ``keep`` neighbours, the last one's score as floor, and the nodes it is tied to."""
+def shortest_lists(compared: DataFrame, threshold: float, keep: int = NEIGHBOURS) -> DataFrame:
+    """Per node its best ``keep`` neighbours, the score a further one must beat, and the nodes it is tied to."""
     pair = F.when(~F.col("linked"), F.struct("score", "other"))
     lists = compared.groupBy("node").agg(F.slice(F.sort_array(F.collect_set(pair), False), 1, keep).alias("nearest"),
                                          F.collect_set(F.when(F.col("linked"), F.col("other"))).alias("ties"))
-    return lists.withColumn("floor", F.when(F.size("nearest") < keep, F.lit(-1.0)).otherwise(F.element_at("nearest", -1)["score"]))
+    last = F.try_element_at("nearest", F.lit(-1))["score"]
+    return lists.withColumn("floor", F.when(F.size("nearest") < keep, F.lit(reach(threshold))).otherwise(last))
 
 
-def descend(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def descend(lists: DataFrame, nodes: DataFrame, threshold: float, keep: int = NEIGHBOURS) -> DataFrame:
     """Compare all members of each node's neighbourhood; returns ties, and neighbours that beat a list's last one."""
     around = lists.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(
         lists.select(F.col("other").alias("centre"), "node")).distinct()
-    around = _split(staged(around, "neighbourhoods"), "centre", 3 * NEIGHBOURS)
+    around = _split(staged(around, "neighbourhoods"), "centre", 3 * keep)
     floors = per_key(lists, ["node"], F.max("floor").alias("floor"))
     known = nodes.select("node", "vector").join(floors, "node")
     rows = around.join(known, "node").select("centre", "chunk", "node", "vector", "floor")
-    return by_group(rows, ["centre", "chunk"], lambda g: _compare(g, NEIGHBOURS // 2, threshold), COMPARED)
+    return by_group(rows, ["centre", "chunk"], lambda g: _compare(g, keep // 2, threshold), COMPARED)
 
 
-def count_links(members: DataFrame, threshold: float, block: int = 4 * BLOCK) -> DataFrame:
-    """Links of every vector to the others of its component: (node, links), compared in pairs of blocks.
+def count_links(members: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
+    """Links of every vector to the others of its component: (node, links), compared in pairs of tiles.
 
     ``members`` has node, component, vector and copies.  A task holds two
-    blocks; only counts leave it, so a large component yields no list of pairs.
+    tiles; only counts leave it, so a large component yields no list of pairs.
     """
     sizes = per_key(members, ["component"], F.count("*").alias("size"))
-    dealt = members.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / block)).withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    pair = lambda a, b, asks: dealt.select(
-        "component", F.col(a).alias("a"), F.col(b).alias("b"), "node", "vector", "copies", F.lit(asks).alias("asks"))
+    dealt = members.join(sizes, "component").withColumn("tiles", F.ceil(F.col("size") / tile)).withColumn(
+        "own", F.pmod(F.xxhash64("node"), F.col("tiles"))).withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
+    rows = dealt.select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                        "node", "vector", "copies", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"))
 
     def each(g: dict[str, np.ndarray]) -> list[np.ndarray] | None:
-        asks = g["asks"] == 1
-        u = unit(g["vector"])
-        near = u[asks] @ u[~asks].T >= threshold
-        near &= g["node"][asks][:, None] != g["node"][~asks][None, :]
-        return [g["node"][asks], near @ g["copies"][~asks]] if asks.any() and not asks.all() else None
+        u, copies, side = unit(g["vector"]), g["copies"], g["side"]
+        within = side[0] == 0  # a tile with itself
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        links = np.zeros(len(u), np.int64)
+        for i in range(0, len(left), TILE_ROWS):
+            asks = left[i:i + TILE_ROWS]
+            near = u[asks] @ u[right].T >= threshold
+            if within:
+                near[np.arange(len(asks)), asks] = False
+            else:
+                links[right] += copies[asks] @ near
+            links[asks] += near @ copies[right]
+        return [g["node"], links]
 
-    rows = pair("own", "with", 1).union(pair("with", "own", 0))
     return by_group(rows, ["component", "a", "b"], each, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
@@ -287,10 +304,11 @@ def linked_components(nodes: DataFrame, threshold: float = THRESHOLD, recall: fl
     truth = audited_links(nodes, threshold)
     unlinked, known, groups = truth.isEmpty(), None, None
     for attempt in range(ATTEMPTS):
-        seeds = seed_lists(nodes, threshold, attempt, min(BLOCK << attempt, LARGEST_BLOCK))
-        short = staged(shortest_lists(seeds if known is None else seeds.union(known)), "neighbours")
+        keep = NEIGHBOURS << attempt  # only full lists grow by this
+        seeds = seed_lists(nodes, threshold, attempt, keep)
+        short = staged(shortest_lists(seeds if known is None else seeds.union(known), threshold, keep), "neighbours")
         lists = short.select("node", "floor", F.explode("nearest").alias("e")).select("node", "e.other", "e.score", "floor")
-        better = staged(descend(lists, nodes, threshold), "better-neighbours")
+        better = staged(descend(lists, nodes, threshold, keep), "better-neighbours")
         known = lists.select("node", "other", "score", F.lit(False).alias("linked")).union(better)
         ties = short.select("node", F.explode("ties")).union(better.where("linked").select("node", "other"))
         groups = staged(connected_components((ties if groups is None else ties.union(groups)).toDF("a", "b")), "components")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
-    email_domain, epoch_seconds_to_ts, mask_keep_last, truncate_cents, utc_date_from_micros,
+    email_domain, epoch_seconds_to_ts, great_circle_km, mask_keep_last, search_words, truncate_cents, utc_date_from_micros,
     utc_date_of_seconds, utc_date_of_ts, utc_format, utc_timestamp_text, window_end_seconds,
 )
 
@@ -65,3 +65,15 @@ def test_truncated_cents(spark):
     df = spark.createDataFrame([(19.99,), (0.29,), (-1.005,), (None,)], "v double")
     got = [r.c for r in df.select(truncate_cents("v").alias("c")).collect()]
     assert got == [int(19.99 * 100), int(0.29 * 100), int(-1.005 * 100), None]
+
+
+def test_search_words_part_at_joining_marks_only(spark):
+    rows = spark.createDataFrame([("O'Neil-Smith  & Söhne",), ("  ",), ("",), (None,)], "t string")
+    assert [r[0] for r in rows.select(search_words("t")).collect()] == [["oneil", "smith", "söhne"], [], [], None]
+
+
+def test_great_circle_distance_of_known_places(spark):
+    places = spark.sql("select radians(a) a, radians(b) b, radians(c) c, radians(d) d from values "
+                       "(0D, 0D, 0D, 180D), (90D, 10D, 0D, 50D), (48.1D, 11.5D, 48.1D, 11.5D), (0D, 179.5D, 0D, -179.5D) t(a, b, c, d)")
+    km = [r[0] for r in places.select(great_circle_km(*map(F.col, "abcd"))).collect()]
+    assert km == pytest.approx([20015.087, 10007.543, 0, 111.195], abs=0.001)

@@ -22,7 +22,9 @@ from tidewater.sources.intervals import IntervalTable
 
 CASES = [(customers.customer_history, customers.CUSTOMER_HISTORY_SQL), (orders.ship_to, orders.SHIP_TO_SQL),
          (runlog.stale_datasets, runlog.STALE_DATASETS_SQL),
-         (retail.unmatched_orders, retail.UNMATCHED_ORDERS_SQL), (retail.similar_customers, retail.SIMILAR_CUSTOMERS_SQL), (table_ops.contacts_by_position, table_ops.CONTACTS_BY_POSITION_SQL)]
+         (retail.unmatched_orders, retail.UNMATCHED_ORDERS_SQL), (retail.similar_customers, retail.SIMILAR_CUSTOMERS_SQL),
+         (retail.search_terms, retail.SEARCH_TERMS_SQL), (retail.depot_reach, retail.DEPOT_REACH_SQL),
+         (table_ops.contacts_by_position, table_ops.CONTACTS_BY_POSITION_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

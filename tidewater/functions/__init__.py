@@ -10,7 +10,8 @@ from tidewater.functions.time import (
     utc_date_of_ts, utc_format, window_end_seconds,
 )
 from tidewater.functions.text import (
-    EMAIL_PATTERN, email_domain, mask_keep_last, numeric_text,
+    EMAIL_PATTERN, email_domain, mask_keep_last, numeric_text, search_words,
 )
 from tidewater.functions.money import truncate_cents
 from tidewater.functions.parse import utc_timestamp_text
+from tidewater.functions.place import great_circle_km

@@ -1,4 +1,4 @@
-"""Text helpers: email checks and parts, numeric text, masking."""
+"""Text helpers: email checks and parts, numeric text, masking, search words."""
 
 from __future__ import annotations
 
@@ -30,3 +30,9 @@ def mask_keep_last(col, keep: int = 2, mask_char: str = "*") -> Column:
     c = _c(col).cast("string")
     return F.concat(F.repeat(F.lit(mask_char), F.greatest(F.length(c) - keep, F.lit(0))),
                     F.substring(c, -keep, keep) if keep else F.lit(""))
+
+
+def search_words(col) -> Column:
+    """The words of a text for searching, in lower case; '-', '/' and '_' part words, other marks are left out."""
+    parted = F.translate(F.lower(_c(col)), "-/_", "   ")
+    return F.array_remove(F.split(F.regexp_replace(parted, r"[^\p{L}\p{M}\p{N} ]", ""), " +"), "")

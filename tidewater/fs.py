@@ -6,6 +6,8 @@ any file system the cluster is configured for (local, HDFS, object stores).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 STREAM_BATCH_BYTES = 1 << 40
@@ -42,8 +44,8 @@ def _hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[tuple[str, int]]:
-    """(uri, size) of the visible data files below ``path``.
+def _files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """(uri, size) of the visible data files below ``path``, as they are found.
 
     Names starting with '.', or with '_' unless they are partition folders
     ('_name=value'), are skipped (checksums, markers, logs), as Spark's own
@@ -51,17 +53,25 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[t
     """
     fs, hpath = _path(spark, path)
     if not fs.exists(hpath):
-        return []
-    out = []
-    it = fs.listFiles(hpath, recursive)
+        return
+    it = fs.listFiles(hpath, True)
     while it.hasNext():
         st = it.next()
         p = st.getPath()
         rel = str(p.toUri().getPath())[len(str(hpath.toUri().getPath())):]
         if any(_hidden(part) for part in rel.split("/") if part):
             continue
-        out.append((str(p.toString()), int(st.getLen())))
-    return sorted(out)
+        yield str(p.toString()), int(st.getLen())
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(uri, size) of all visible data files below ``path``; for folders known to hold few."""
+    return sorted(_files(spark, path))
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether any visible data file lies below ``path``; the listing stops at the first."""
+    return any(True for _ in _files(spark, path))
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

@@ -320,7 +320,7 @@ def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     except mutate.SchemaMismatch:
         pass
     table.append(later, evolve=True)
-    return table.read_evolved()
+    return table.read()
 
 
 SCHEMA_EVOLVE_SQL = """
@@ -371,14 +371,8 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = tables.read(spark, data_dir, "heart_readings")
     table = store.TableWithRules(spark, work, readings.schema)
     table.append(readings)
-    report = health.constraint_report(spark, data_dir)
-    added = []
-    for name, cond in health.reading_constraints().items():
-        try:
-            table.add_constraint(name, cond)
-            added.append(name)
-        except mutate.ConstraintViolation:
-            pass
+    violations = table.add_constraints(health.reading_constraints())
+    added = list(table.constraints)
     if added:
         # Break the first added rule on a few stored rows; the write must be refused whole.
         column, value = BREAKING_VALUES[added[0]]
@@ -391,8 +385,8 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
         except mutate.ConstraintViolation:
             if spark.read.parquet(work).count() != before:
                 raise AssertionError("a refused write left rows behind")
-    return report.select("name", "violations",
-                         F.col("name").isin(*added).alias("added"))
+    return spark.createDataFrame([(name, count, name in added) for name, count in violations.items()],
+                                 "name string, violations bigint, added boolean")
 
 
 def contacts_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +419,7 @@ def managed_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                     .where(F.col("col_name") == "Location").first()["data_type"])
         count = spark.table(f"{db}.{name}").count()
         spark.sql(f"DROP TABLE {db}.{name}")
-        rows.append((kind, count, bool(fs.list_files(spark, location))))
+        rows.append((kind, count, fs.has_files(spark, location)))
     spark.sql(f"DROP DATABASE {db}")
     return spark.createDataFrame(rows, "kind string, rows_before_drop bigint, files_after_drop boolean")
 

@@ -95,14 +95,13 @@ def replace_table(spark: SparkSession, name: str, df: DataFrame, location: str)
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Location, number of data files and their total size, from the file listing.
+    """Location, number of data files and their total size.
 
-    Only file names and sizes are listed on the driver; no table data is read.
+    Spark lists the files and adds up their sizes; no file is opened, as their content isn't selected.
     """
-    files = fs.list_files(spark, path)
-    return spark.createDataFrame(
-        [(path, len(files), sum(size for _, size in files))],
-        "location string, num_files bigint, size_in_bytes bigint")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("length").agg(F.count("*").alias("num_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_in_bytes")).select(
+        F.lit(path).alias("location"), "num_files", "size_in_bytes")
 
 
 class TableWithRules:
@@ -123,17 +122,20 @@ class TableWithRules:
         self.constraints: dict[str, Column] = {}
 
     def read(self) -> DataFrame:
-        if not fs.list_files(self.spark, self.path):
+        if not fs.has_files(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)  # columns that older files lack are null
 
     def add_constraint(self, name: str, condition: Column) -> None:
         """Add a constraint; refused when a stored row already violates it."""
-        counts = mutate.violation_counts(self.read(), {name: condition}).first()
-        if counts["violations"]:
-            raise mutate.ConstraintViolation(
-                f"{counts['violations']} stored rows violate {name}; constraint not added")
-        self.constraints[name] = condition
+        if violations := self.add_constraints({name: condition})[name]:
+            raise mutate.ConstraintViolation(f"{violations} stored rows violate {name}; constraint not added")
+
+    def add_constraints(self, constraints: Mapping[str, Column]) -> dict[str, int]:
+        """Add those that no stored row violates; returns each one's violations, all counted in one pass."""
+        violations = {r["name"]: r["violations"] for r in mutate.violation_counts(self.read(), constraints).collect()}
+        self.constraints.update({name: condition for name, condition in constraints.items() if not violations[name]})
+        return violations
 
     def prepare(self, df: DataFrame, evolve: bool = False) -> DataFrame:
         for name, expr in self.generated.items():
@@ -149,11 +151,6 @@ class TableWithRules:
         out = self.prepare(df, evolve)
         out.write.mode("append").parquet(self.path)
 
-    def read_evolved(self) -> DataFrame:
-        """Read with every column appended so far (older files give nulls for new columns)."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path).select(
-            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
 
 def temp_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

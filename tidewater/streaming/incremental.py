@@ -56,7 +56,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table written by streaming stages, without the batch column."""
-    if not fs.exists(spark, path) or not fs.list_files(spark, path):
+    if not fs.has_files(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)

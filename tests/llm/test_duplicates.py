@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from tidewater.llm import exact_dedup, neighbours, simhash
 from tidewater.llm.components import connected_components
 from tidewater.llm.simhash import close_pairs
@@ -44,6 +46,13 @@ def test_exact_copies_match_brute_force(spark):
     assert sum(r.kept for r in rows) == len({clean(t[1]) for t in TEXTS})
 
 
+@pytest.mark.parametrize("bitmap_rows", [1, 3, 1 << 18])
+def test_bitmap_loses_no_suspected_text(spark, bitmap_rows):
+    texts = spark.range(2000).select("id", F.xxhash64("id").alias("text_key"))
+    found = {r.id for r in exact_dedup.among(texts, texts.where("id % 7 = 0"), bitmap_rows).collect()}
+    assert found >= set(range(0, 2000, 7)) and (bitmap_rows < 4 or len(found) < 300)
+
+
 def test_dropping_copies_keeps_columns_and_one_row_each(spark):
     docs = spark.createDataFrame(TEXTS, DOCS)
     left = exact_dedup.drop_copies(docs)
